@@ -186,3 +186,11 @@ def daily_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.daily_reconciliation(
         layers.product_stats(wh), layers.province_stats(wh), layers.visitor_stats(wh)
     )
+
+
+def summaries_backfill(spark: SparkSession, source_dir: str, first_day=None, last_day=None) -> DataFrame:
+    from . import backfill
+
+    return backfill.summaries_backfill(
+        warehouse(spark, source_dir), first_day or backfill.FIRST_DAY, last_day or backfill.LAST_DAY
+    )
