@@ -23,11 +23,18 @@ MAX_BROADCAST_RULES = 100_000
 def parse_changes(db_binlog: DataFrame) -> DataFrame:
     """One row per distinct binlog_pos: table, type, normalised op, data and the first failed check.
 
+    Repeated positions are copies of one change and count once.
+
     reason is 'malformed' (not a complete JSON object), 'no_table' (table absent or
     null) or 'no_data' (data absent, null, not an object, or empty); null when clean.
     """
     distinct = db_binlog.select("binlog_pos", "captured_at", "message").dropDuplicates(["binlog_pos"])
-    v = distinct.select(
+    return parse_messages(distinct)
+
+
+def parse_messages(changes: DataFrame) -> DataFrame:
+    """Parse and check each change message (no de-duplication; usable on streams)."""
+    v = changes.select(
         "binlog_pos", "captured_at", "message", F.try_parse_json(F.col("message")).alias("v")
     )
     is_object = F.col("message").rlike(r"^\s*\{") & F.col("v").isNotNull()

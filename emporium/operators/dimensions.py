@@ -38,11 +38,15 @@ def dim_provision(routing_rules: DataFrame) -> DataFrame:
     return chosen.select("sink_table", "r.columns", "r.pk")
 
 
+NEVER = -(2**62)
+
+
 def apply_changes(
     snapshot: DataFrame,
     changes: DataFrame,
     columns: dict[str, str],
     key: str = "id",
+    keep_meta: bool = False,
 ) -> DataFrame:
     """Upsert routed changes into a dimension snapshot, column by column.
 
@@ -50,48 +54,61 @@ def apply_changes(
     For each key, a change's present payload keys set their columns (JSON null sets
     null), absent columns keep their value, the last write by binlog_pos wins, a delete
     removes the key and a later insert or update starts it again from all-null columns.
-    Snapshot rows act as writes that precede every change.
+    Plain snapshot rows act as writes that precede every change.
 
     Written as one grouped aggregation of `max(struct(seq, value))` per column, so it is
-    idempotent (replaying a change changes nothing) and needs one shuffle by key.
+    idempotent (replaying a change changes nothing) and needs one shuffle by key. With
+    `keep_meta`, the result also carries each column's write position, the last delete
+    and write positions and deleted keys (`_alive` false), so applying batches one after
+    another gives the same result as applying them all at once, in any arrival order.
     """
     m = F.col("payload_map")
     change_rows = changes.select(
-        F.col("binlog_pos").alias("seq"),
-        (F.col("operate_type") == "delete").alias("is_delete"),
         F.try_variant_get(m[key], "$", "bigint").alias(key),
-        *[F.map_contains_key(m, c).alias(f"has_{c}") for c in columns],
+        F.when(F.col("operate_type") == "delete", F.col("binlog_pos")).alias("_del"),
+        F.when(F.col("operate_type") != "delete", F.col("binlog_pos")).alias("_wr"),
+        *[
+            F.when((F.col("operate_type") != "delete") & F.map_contains_key(m, c), F.col("binlog_pos")).alias(f"_seq_{c}")
+            for c in columns
+        ],
         *[F.try_variant_get(m[c], "$", t).alias(c) for c, t in columns.items()],
     ).where(F.col(key).isNotNull())
+
+    def meta(name: str, default: Column) -> Column:
+        return F.col(name) if name in snapshot.columns else default
+
+    alive = meta("_alive", F.lit(True))
     snap_rows = snapshot.select(
-        F.lit(None).cast("bigint").alias("seq"),
-        F.lit(False).alias("is_delete"),
         F.col(key).cast("bigint").alias(key),
-        *[F.lit(True).alias(f"has_{c}") for c in columns],
+        meta("_last_delete", F.lit(None).cast("bigint")).alias("_del"),
+        F.when(alive, meta("_last_write", F.lit(NEVER).cast("bigint"))).alias("_wr"),
+        *[F.when(alive, meta(f"_seq_{c}", F.lit(NEVER).cast("bigint"))).alias(f"_seq_{c}") for c in columns],
         *[F.col(c).cast(t).alias(c) for c, t in columns.items()],
     )
-    # Snapshot rows sort before every change.
-    rows = snap_rows.unionByName(change_rows).withColumn(
-        "seq", F.coalesce(F.col("seq"), F.lit(-(2**62)))
-    )
-    last_delete = F.max(F.when(F.col("is_delete"), F.col("seq"))).alias("last_delete")
-    last_write = F.max(F.when(~F.col("is_delete"), F.col("seq"))).alias("last_write")
+    rows = snap_rows.unionByName(change_rows)
     per_col = [
-        F.max(F.when(~F.col("is_delete") & F.col(f"has_{c}"), F.struct(F.col("seq"), F.col(c)))).alias(f"w_{c}")
+        F.max(F.when(F.col(f"_seq_{c}").isNotNull(), F.struct(F.col(f"_seq_{c}").alias("seq"), F.col(c).alias("v")))).alias(f"w_{c}")
         for c in columns
     ]
-    agg = rows.groupBy(key).agg(last_delete, last_write, *per_col)
-    alive = agg.where(
-        F.col("last_write").isNotNull()
-        & (F.col("last_delete").isNull() | (F.col("last_write") > F.col("last_delete")))
+    agg = rows.groupBy(key).agg(
+        F.max("_del").alias("_last_delete"), F.max("_wr").alias("_last_write"), *per_col
+    )
+    is_alive = F.col("_last_write").isNotNull() & (
+        F.col("_last_delete").isNull() | (F.col("_last_write") > F.col("_last_delete"))
     )
 
-    def value(c: str) -> Column:
+    def current(c: str) -> Column:
         w = F.col(f"w_{c}")
-        after_delete = F.col("last_delete").isNull() | (w["seq"] > F.col("last_delete"))
-        return F.when(after_delete, w[c]).alias(c)
-
-    return alive.select(key, *[value(c) for c in columns])
+        return F.when(F.col("_last_delete").isNull() | (w["seq"] > F.col("_last_delete")), w)
+
+    if keep_meta:
+        return agg.select(
+            key,
+            *[current(c)["v"].alias(c) for c in columns],
+            *[current(c)["seq"].alias(f"_seq_{c}") for c in columns],
+            "_last_delete", "_last_write", is_alive.alias("_alive"),
+        )
+    return agg.where(is_alive).select(key, *[current(c)["v"].alias(c) for c in columns])
 
 
 def product_dimension(
@@ -136,19 +153,27 @@ SKU_COLUMNS = {
 }
 
 
-def user_dimension_current(dim_user: DataFrame, user_changes: DataFrame) -> DataFrame:
-    """The user dimension after routed user changes; birthday text becomes a date."""
-    snap = dim_user.select(
+def user_snapshot_text(dim_user: DataFrame) -> DataFrame:
+    """The stored user snapshot with birthday as 'yyyy-MM-dd' text, as changes carry it."""
+    return dim_user.select(
         "id", "login_name", "name", "user_level",
         F.date_format(F.col("birthday"), "yyyy-MM-dd").alias("birthday"), "gender",
     )
-    merged = apply_changes(snap, user_changes, USER_COLUMNS)
-    return merged.select(
+
+
+def user_dimension_typed(users: DataFrame) -> DataFrame:
+    """Birthday text becomes a date; unparseable text becomes null."""
+    return users.select(
         "id", "login_name", "name", "user_level",
         F.try_to_date(F.col("birthday"), "yyyy-MM-dd").alias("birthday"), "gender",
     )
 
 
+def user_dimension_current(dim_user: DataFrame, user_changes: DataFrame) -> DataFrame:
+    """The user dimension after routed user changes."""
+    return user_dimension_typed(apply_changes(user_snapshot_text(dim_user), user_changes, USER_COLUMNS))
+
+
 def sku_dimension_current(dim_sku: DataFrame, sku_changes: DataFrame) -> DataFrame:
     snap = dim_sku.select("id", *SKU_COLUMNS)
     return apply_changes(snap, sku_changes, SKU_COLUMNS).select("id", *SKU_COLUMNS)

@@ -130,18 +130,27 @@ def product_measures(
     )
 
 
+def exact_distinct(c: str, streaming: bool) -> Column:
+    """Exact distinct count; streams keep the set of values per key and window instead,
+    as they cannot rewrite a distinct aggregate."""
+    if streaming:
+        return F.size(F.collect_set(c)).cast("bigint")
+    return F.count_distinct(c).cast("bigint")
+
+
 def product_stats_core(measures: DataFrame, window: str = WINDOW) -> DataFrame:
     """Per 10 s window and SKU: sums, and exact distinct order, paid-order and refund counts."""
+    streaming = measures.isStreaming
     def total(c: str, t: str = "bigint") -> Column:
         return F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c)
 
     agg = measures.groupBy(F.window("t", window).alias("w"), "sku_id").agg(
         total("display_ct"), total("click_ct"), total("favor_ct"), total("cart_ct"),
         total("order_sku_num"), total("order_amount", MONEY_SUM),
-        F.count_distinct("order_oid").cast("bigint").alias("order_ct"),
+        exact_distinct("order_oid", streaming).alias("order_ct"),
         total("payment_amount", MONEY_SUM),
-        F.count_distinct("paid_oid").cast("bigint").alias("paid_order_ct"),
-        F.count_distinct("refund_oid").cast("bigint").alias("refund_order_ct"),
+        exact_distinct("paid_oid", streaming).alias("paid_order_ct"),
+        exact_distinct("refund_oid", streaming).alias("refund_order_ct"),
         total("refund_amount", MONEY_SUM), total("comment_ct"), total("good_comment_ct"),
     )
     return agg.select(F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), *agg.columns[1:])
@@ -168,7 +177,7 @@ def province_stats(wide: DataFrame, window: str = WINDOW) -> DataFrame:
             F.max("province_iso_code").alias("iso_code"),
             F.max("province_3166_2_code").alias("iso_3166_2"),
             F.coalesce(F.sum("split_total_amount"), F.lit(0)).cast(MONEY_SUM).alias("order_amount"),
-            F.count_distinct("order_id").cast("bigint").alias("order_count"),
+            exact_distinct("order_id", wide.isStreaming).alias("order_count"),
         )
     )
     return agg.select(F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), *PROVINCE_COLUMNS[2:])
