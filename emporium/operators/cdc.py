@@ -28,7 +28,7 @@ def parse_changes(db_binlog: DataFrame) -> DataFrame:
     reason is 'malformed' (not a complete JSON object), 'no_table' (table absent or
     null) or 'no_data' (data absent, null, not an object, or empty); null when clean.
     """
-    distinct = db_binlog.select("binlog_pos", "captured_at", "message").dropDuplicates(["binlog_pos"])
+    distinct = db_binlog.select("binlog_pos", "captured_at", "message").distinct()
     return parse_messages(distinct)
 
 

@@ -92,10 +92,11 @@ def first_new_days(events: DataFrame) -> DataFrame:
     A plain aggregation: partial aggregates are combined before the shuffle, so a hot
     device costs one row per task, not one task for all its rows.
     """
-    return (
-        events.where((F.col("kind") != KIND_REJECT) & (F.col("is_new") == "1"))
-        .groupBy("mid")
-        .agg(F.min(local_day_from_millis(F.col("ts"))).alias("first_day"))
+    flagged = (F.col("kind") != KIND_REJECT) & (F.col("is_new") == "1")
+    # The condition sits inside the aggregate rather than in a filter before it, so the
+    # plan reads exactly the rows the caller already shuffled and the shuffle is reused.
+    return events.groupBy("mid").agg(
+        F.min(F.when(flagged, local_day_from_millis(F.col("ts")))).alias("first_day")
     )
 
 
@@ -115,11 +116,24 @@ def repair_new_flag(events: DataFrame, first_days: DataFrame) -> DataFrame:
     return joined.withColumn("is_new", fixed).drop("first_day")
 
 
+def parse_distinct(app_log: DataFrame) -> DataFrame:
+    """Parsed events, one row per distinct log_id, flags not yet repaired.
+
+    Rows repeated under one log_id are whole copies, so whole parsed rows are
+    de-duplicated with a hash aggregation on the row itself.
+    """
+    return parse_log(app_log.select("log_id", "received_at", "line")).distinct()
+
+
 def split_log(app_log: DataFrame) -> DataFrame:
-    """One row per distinct log_id: parsed, classified and with the repaired new flag."""
-    parsed = parse_log(app_log.select("log_id", "received_at", "line"))
-    distinct = parsed.dropDuplicates(["log_id"])
-    return repair_new_flag(distinct, first_new_days(parsed))
+    """One row per distinct log_id: parsed, classified and with the repaired new flag.
+
+    Catalyst plans the per-device aggregate straight from the raw lines (de-duplication
+    does not change a minimum), which parses the log twice; the batch pipeline therefore
+    writes `parse_distinct` once and repairs from the stored rows.
+    """
+    distinct = parse_distinct(app_log)
+    return repair_new_flag(distinct, first_new_days(distinct))
 
 
 def display_count(displays: Column, kind: Column) -> Column:
@@ -223,6 +237,7 @@ def raw_archive_rows(app_log: DataFrame) -> DataFrame:
     """One row per distinct log_id with its UTC+8 arrival date and the verbatim line."""
     from ..functions.time import local_day
 
-    return app_log.dropDuplicates(["log_id"]).select(
+    # Rows repeated under one log_id are whole copies.
+    return app_log.select("log_id", "received_at", "line").distinct().select(
         "log_id", local_day(F.col("received_at")).alias("ingest_date"), "line"
     )

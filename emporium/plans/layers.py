@@ -22,13 +22,20 @@ from ..sources.warehouse import Warehouse
 
 # ---------------------------------------------------------------- behaviour log
 
+def log_parsed(wh: Warehouse) -> DataFrame:
+    """Every distinct log line parsed once (the expensive step), flags as sent."""
+    return wh.layer("log_parsed", lambda: clickstream.parse_distinct(wh.table(tables.APP_LOG)))
+
+
 def log_events(wh: Warehouse) -> DataFrame:
-    """Every distinct log line, classified start/page/reject, partitioned by kind."""
-    return wh.layer(
-        "log_events",
-        lambda: clickstream.split_log(wh.table(tables.APP_LOG)),
-        partition_by=["kind"],
-    )
+    """Every distinct log line, classified start/page/reject, with the repaired new flag,
+    partitioned by kind. The per-device first days are read from the parsed layer's
+    columns, so the JSON is parsed only once."""
+    def build() -> DataFrame:
+        parsed = log_parsed(wh)
+        return clickstream.repair_new_flag(parsed, clickstream.first_new_days(parsed))
+
+    return wh.layer("log_events", build, partition_by=["kind"])
 
 
 def pages_with_displays(wh: Warehouse) -> DataFrame:
