@@ -194,3 +194,30 @@ def summaries_backfill(spark: SparkSession, source_dir: str, first_day=None, las
     return backfill.summaries_backfill(
         warehouse(spark, source_dir), first_day or backfill.FIRST_DAY, last_day or backfill.LAST_DAY
     )
+
+
+# Watermark delays of the original summary jobs: visitor statistics tolerate 3 s of
+# disorder on page events, province statistics none on order lines.
+VISITOR_DELAY_MS = 3_000
+PROVINCE_DELAY_MS = 0
+
+
+def late_rows_report(spark: SparkSession, source_dir: str, trigger_ms: int = 1_000) -> DataFrame:
+    """Rows the streaming visitor and province summaries drop as late under those delays."""
+    from ..operators import lateness
+
+    wh = warehouse(spark, source_dir)
+    pages = layers.log_events(wh).where(F.col("kind") == clickstream.KIND_PAGE).select(
+        F.col("log_id").alias("id"), F.timestamp_millis(F.col("ts")).alias("event_time"),
+        F.col("received_at").alias("arrival"),
+    )
+    line_arrivals = layers.order_lines_typed(wh).select(F.col("id").alias("detail_id"), "binlog_pos").join(
+        layers.changes(wh).select("binlog_pos", "captured_at"), "binlog_pos"
+    )
+    wide = layers.order_wide(wh).select("detail_id", "create_time").join(line_arrivals, "detail_id").select(
+        F.col("detail_id").alias("id"), F.col("create_time").alias("event_time"), F.col("captured_at").alias("arrival"),
+    )
+    visitor = lateness.late_rows(pages, VISITOR_DELAY_MS, trigger_ms).withColumn("summary", F.lit("visitor_stats"))
+    province = lateness.late_rows(wide, PROVINCE_DELAY_MS, trigger_ms).withColumn("summary", F.lit("province_stats"))
+    cols = ["summary", "id", "event_time", "arrival", "window_end", "watermark", "late_by_ms"]
+    return visitor.select(*cols).unionByName(province.select(*cols))
