@@ -33,7 +33,12 @@ def log_events(wh: Warehouse) -> DataFrame:
     columns, so the JSON is parsed only once."""
     def build() -> DataFrame:
         parsed = log_parsed(wh)
-        return clickstream.repair_new_flag(parsed, clickstream.first_new_days(parsed))
+        first = clickstream.first_new_days(parsed)
+        # One row per device: shipped to every task when the device count allows, else a
+        # shuffle join in which adaptive execution splits the partitions of hot devices.
+        if dimensions.fits_broadcast(first):
+            first = F.broadcast(first)
+        return clickstream.repair_new_flag(parsed, first)
 
     return wh.layer("log_events", build, partition_by=["kind"])
 
@@ -72,6 +77,9 @@ def raw_log_archive(wh: Warehouse) -> DataFrame:
     rows = clickstream.raw_archive_rows(wh.table(tables.APP_LOG))
     if not wh.is_complete("raw_log_archive"):
         write_text_archive(rows, wh.path("raw_log_archive"))
+    if not wh.is_complete("_topics/ods_base_log"):
+        # the lines go on unchanged to the raw log topic
+        rows.select("line").write.mode("overwrite").text(wh.path("_topics/ods_base_log"))
     return rows
 
 
@@ -129,6 +137,28 @@ def dim_provision(wh: Warehouse) -> DataFrame:
     return plan
 
 
+def upsert_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
+    """Apply routed dimension changes to every provisioned dimension table.
+
+    Provisioned tables hold text columns, as the dimension store does; each gets a new
+    complete snapshot with the changes routed to it (last write per column, deletes
+    remove). Returns the snapshots by table name.
+    """
+    out = {}
+    for row in dim_provision(wh).collect():  # a handful of configuration rows
+        table, pk = row["sink_table"], row["pk"]
+        cols = {c: "string" for c in dict.fromkeys(row["columns"]) if c and c != pk}
+        base = wh.spark.read.parquet(wh.path(f"dimensions/{table}"))
+        base = base.select(F.col(pk).cast("bigint").alias("id"), *[F.col(c) for c in cols if c in base.columns])
+        out[table] = wh.layer(
+            f"dimension_snapshots/{table}",
+            lambda base=base, table=table, cols=cols: dimensions.apply_changes(
+                base, routed_to(wh, table), cols, key="id"
+            ),
+        )
+    return out
+
+
 def routed_to(wh: Warehouse, sink_table: str) -> DataFrame:
     return routed(wh).where(F.col("sink_table") == sink_table).select(
         "binlog_pos", "operate_type", "payload_map"
@@ -203,8 +233,15 @@ def payment_wide(wh: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------- summaries
 
 def _summary(wh: Warehouse, name: str, build) -> DataFrame:
-    """Summaries are stored partitioned by dt, the UTC+8 day of the window start."""
-    return wh.layer(name, lambda: build().withColumn("dt", local_day(F.col("stt"))), partition_by=["dt"])
+    """Summaries are stored partitioned by dt, the UTC+8 day of the window start, with `ts`,
+    the emission time in epoch milliseconds, stamped in the stored table only."""
+    return wh.layer(
+        name,
+        lambda: build()
+        .withColumn("ts", F.unix_millis(F.current_timestamp()))
+        .withColumn("dt", local_day(F.col("stt"))),
+        partition_by=["dt"],
+    )
 
 
 def visitor_stats(wh: Warehouse) -> DataFrame:

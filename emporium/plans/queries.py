@@ -30,7 +30,9 @@ def raw_log_archive(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def log_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clickstream.log_split_rows(layers.log_events(warehouse(spark, source_dir)))
+    wh = warehouse(spark, source_dir)
+    layers.display_log(wh)  # the impression layer is written with the split
+    return clickstream.log_split_rows(layers.log_events(wh))
 
 
 def log_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def bounces(spark: SparkSession, source_dir: str, timeout_ms: int = 10_000) -> D
 
 def cdc_routing(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
-    layers.dim_provision(wh)
+    layers.upsert_dimensions(wh)
     return layers.cdc_routing(wh)
 
 

@@ -414,3 +414,17 @@ def run_keyword_product_stats(spark, paths: StreamPaths, trigger: str = AVAILABL
     rows = read_stream(spark, folder, spark.read.parquet(folder).schema)
     out = keywords.keyword_product_stats(rows)
     return _finish([_summary_sink(out, paths, "keyword_product_stats", trigger)], trigger)
+
+
+def run_dimension_upserts(spark, rules_path: str, paths: StreamPaths, trigger: str = AVAILABLE_NOW):
+    """One upsert job per dimension table that the rules provision, each starting from an
+    empty text-column table and keeping its own snapshots under `dimensions/<table>`."""
+    plan = dimensions.dim_provision(spark.read.parquet(rules_path)).collect()  # configuration rows
+    started = []
+    for row in plan:
+        table, pk = row["sink_table"], row["pk"]
+        cols = {c: "string" for c in dict.fromkeys(row["columns"]) if c and c != pk}
+        schema = ", ".join(["id bigint"] + [f"`{c}` string" for c in cols])
+        base = spark.createDataFrame([], schema)
+        started += run_dim_upsert(spark, paths, table, base, cols, f"dimensions/{table}", trigger)
+    return started
