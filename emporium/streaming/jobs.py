@@ -10,7 +10,6 @@ start from their output folder as a stream.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import time
 
 from pyspark import cloudpickle

@@ -3,7 +3,6 @@
 import datetime as dt
 import decimal
 import json
-from collections import defaultdict
 
 import duckdb
 import pytest
