@@ -223,3 +223,12 @@ def late_rows_report(spark: SparkSession, source_dir: str, trigger_ms: int = 1_0
     province = lateness.late_rows(wide, PROVINCE_DELAY_MS, trigger_ms).withColumn("summary", F.lit("province_stats"))
     cols = ["summary", "id", "event_time", "arrival", "window_end", "watermark", "late_by_ms"]
     return visitor.select(*cols).unionByName(province.select(*cols))
+
+
+def keyword_tokens_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Search phrases and product-family names segmented into catalogue dictionary words."""
+    from ..operators import segmentation
+    from ..sources import tables
+
+    wh = warehouse(spark, source_dir)
+    return segmentation.segment_keywords(layers.page_log(wh), wh.table(tables.DIM_SPU))
