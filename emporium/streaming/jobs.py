@@ -153,7 +153,11 @@ UV_COLUMNS = "mid string, visit_date date, log_id bigint, ts bigint, ar string,
 
 def run_unique_visits(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, lateness: str = "2 days",
                       lateness_ms: int = 2 * MS_PER_DAY):
-    """Emit each device's first arriving session entry per UTC+8 day, once."""
+    """Emit each device's first arriving session entry per UTC+8 day, once.
+
+    Keyed by device (not device and day), so each micro-batch makes one call per active
+    device; the state is the device's recently emitted days.
+    """
     entries = pages_with_arrival(spark, paths).where(F.col("is_entry")).withWatermark("event_time", lateness)
     day = local_day_from_millis(F.col("ts"))
     rows = entries.select(
@@ -162,10 +166,10 @@ def run_unique_visits(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, l
         ((F.unix_date(day) + 1).cast("bigint") * MS_PER_DAY - 8 * 3600 * 1000 + lateness_ms).alias("expire_ms"),
         "event_time",
     )
-    out = rows.groupBy("mid", "visit_date").applyInPandasWithState(
+    out = rows.withColumn("vday", F.unix_date(F.col("visit_date"))).groupBy("mid").applyInPandasWithState(
         state_fns.first_entry_per_day,
         outputStructType=UV_COLUMNS,
-        stateStructType="emitted boolean",
+        stateStructType="days string",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )

@@ -42,16 +42,34 @@ def repair_new_flag(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
 
 
 def first_entry_per_day(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the first arriving session entry of a (device, day) once; remember it until
-    event time passes the end of the day plus the tolerated lateness."""
+    """For one device, emit the first arriving session entry of each day once.
+
+    State is the set of days already emitted; a day is forgotten once event time has
+    passed its end plus the tolerated lateness (`expire_ms`), and the whole state goes
+    when the device has been quiet that long.
+    """
     if state.hasTimedOut:
         state.remove()
         return
     pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists or pdf.empty:
+    if pdf.empty:
         return
+    emitted = {}
+    if state.exists and state.get[0]:
+        for item in state.get[0].split(","):
+            day, expire = item.split(":")
+            emitted[int(day)] = int(expire)
     pdf = pdf.sort_values(["received_at", "log_id"], kind="stable")
-    first = pdf.iloc[[0]].drop(columns=["received_at", "expire_ms", "event_time"])
-    state.update((True,))
-    state.setTimeoutTimestamp(int(pdf["expire_ms"].iloc[0]))
-    yield first
+    firsts = pdf.drop_duplicates("vday", keep="first")
+    new = firsts[~firsts["vday"].isin(list(emitted))]
+    for day, expire in zip(new["vday"], new["expire_ms"]):
+        emitted[int(day)] = int(expire)
+    watermark = state.getCurrentWatermarkMs()
+    emitted = {d: e for d, e in emitted.items() if e > watermark}
+    if emitted:
+        state.update((",".join(f"{d}:{e}" for d, e in sorted(emitted.items())),))
+        state.setTimeoutTimestamp(max(max(emitted.values()), watermark + 1))
+    else:
+        state.remove()
+    if not new.empty:
+        yield new.drop(columns=["received_at", "expire_ms", "event_time", "vday"])

@@ -92,3 +92,15 @@ def test_empty_rules_fail_at_start(spark):
     except ValueError:
         return
     raise AssertionError("an empty rule set must be an error")
+
+
+def test_unique_visit_stream_emits_each_day_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, paths = f"{root}/in", jobs.StreamPaths(f"{root}/out")
+    t0 = dt.datetime(2024, 3, 6, 12)
+    arrive(spark, src, [(1, t0, page("a", DAY1 + 500)), (2, t0 + dt.timedelta(seconds=1), page("a", DAY1 + 100))])
+    arrive(spark, src, [(3, t0 + dt.timedelta(minutes=1), page("a", DAY1 + 50)), (4, t0 + dt.timedelta(minutes=1), page("a", DAY1 + DAY))])
+    jobs.run_log_split(spark, src, paths)
+    jobs.run_unique_visits(spark, paths)
+    got = sorted((str(r["visit_date"]), r["log_id"]) for r in jobs.read_output(spark, paths, "unique_visits").collect())
+    assert got == [("2024-03-05", 1), ("2024-03-06", 4)]
