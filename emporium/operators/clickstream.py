@@ -46,9 +46,21 @@ def parse_log(raw: DataFrame) -> DataFrame:
     e = F.from_json(F.col("line"), LOG_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     parsed = raw.select("log_id", "received_at", "line", e.alias("e"))
     # A complete JSON object starts with "{" after optional white space and parses cleanly.
-    is_object = F.col("line").rlike(r"^\s*\{") & F.col("e").isNotNull() & F.col("e._corrupt_record").isNull()
+    parsed_ok = F.col("e").isNotNull() & F.col("e._corrupt_record").isNull()
+    starts_object = F.col("line").rlike(r"^\s*\{")
     has_common = F.col("e.common").isNotNull() & F.col("e.common.mid").isNotNull()
-    reason = F.when(~is_object, F.lit("malformed")).when(~has_common, F.lit("no_common"))
+    # A line the declared schema cannot take may still be a JSON object whose `common`
+    # block is the problem (for example `"common": "x"`); such lines are 'no_common'.
+    # Only these few lines are parsed a second time.
+    loose = F.try_parse_json(F.col("line"))
+    loose_mid = F.try_variant_get(loose, "$.common.mid", "string")
+    loose_common_ok = F.try_variant_get(loose, "$.common", "map<string,variant>").isNotNull() & loose_mid.isNotNull()
+    reason = (
+        F.when(starts_object & parsed_ok, F.when(~has_common, F.lit("no_common")))
+        .when(starts_object & loose.isNotNull() & ~loose_common_ok, F.lit("no_common"))
+        .otherwise(F.lit("malformed"))
+    )
+    reason = F.when(starts_object & parsed_ok & has_common, F.lit(None).cast("string")).otherwise(reason)
     start_size = F.coalesce(F.size(F.col("e.start")), F.lit(0))
     kind = (
         F.when(reason.isNotNull(), F.lit(KIND_REJECT))
