@@ -75,11 +75,9 @@ def bounces(wh: Warehouse, timeout_ms: int = 10_000) -> DataFrame:
 def raw_log_archive(wh: Warehouse) -> DataFrame:
     """Archive lines as text by arrival day, and return the archived rows."""
     rows = clickstream.raw_archive_rows(wh.table(tables.APP_LOG))
-    if not wh.is_complete("raw_log_archive"):
-        write_text_archive(rows, wh.path("raw_log_archive"))
-    if not wh.is_complete("_topics/ods_base_log"):
-        # the lines go on unchanged to the raw log topic
-        rows.select("line").write.mode("overwrite").text(wh.path("_topics/ods_base_log"))
+    wh.write_once("raw_log_archive", lambda folder: write_text_archive(rows, folder))
+    # the lines go on unchanged to the raw log topic
+    wh.write_once("_topics/ods_base_log", lambda folder: rows.select("line").write.text(folder))
     return rows
 
 
@@ -113,11 +111,10 @@ def routed(wh: Warehouse) -> DataFrame:
         return cdc.route_changes(clean_changes(wh), rules, cdc.rules_fit_broadcast(rules))
 
     r = wh.layer("routed", build)
-    if not wh.is_complete("_topics/facts"):
-        facts = r.where(F.col("sink_type") == cdc.SINK_FACT)
-        facts.select("sink_table", F.to_json("payload_map").alias("value")).write.mode("overwrite").partitionBy(
-            "sink_table"
-        ).text(wh.path("_topics/facts"))
+    facts = r.where(F.col("sink_type") == cdc.SINK_FACT).select(
+        "sink_table", F.to_json("payload_map").alias("value")
+    )
+    wh.write_once("_topics/facts", lambda folder: facts.write.partitionBy("sink_table").text(folder))
     return r
 
 
@@ -129,11 +126,12 @@ def dim_provision(wh: Warehouse) -> DataFrame:
     """The dimension tables the rules need; missing ones are created empty, never altered."""
     plan = dimensions.dim_provision(wh.table(tables.ROUTING_RULES))
     for row in plan.collect():  # a handful of configuration rows
-        path = wh.path(f"dimensions/{row['sink_table']}")
-        if not wh.is_complete(f"dimensions/{row['sink_table']}"):
-            cols = [c for c in dict.fromkeys([row["pk"], *row["columns"]]) if c]
-            schema = ", ".join(f"`{c}` string" for c in cols)
-            wh.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        cols = [c for c in dict.fromkeys([row["pk"], *row["columns"]]) if c]
+        schema = ", ".join(f"`{c}` string" for c in cols)
+        wh.write_once(
+            f"dimensions/{row['sink_table']}",
+            lambda folder, schema=schema: wh.spark.createDataFrame([], schema).write.parquet(folder),
+        )
     return plan
 
 
@@ -148,7 +146,7 @@ def upsert_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
     for row in dim_provision(wh).collect():  # a handful of configuration rows
         table, pk = row["sink_table"], row["pk"]
         cols = {c: "string" for c in dict.fromkeys(row["columns"]) if c and c != pk}
-        base = wh.spark.read.parquet(wh.path(f"dimensions/{table}"))
+        base = wh.spark.read.parquet(wh.complete_path(f"dimensions/{table}"))
         base = base.select(F.col(pk).cast("bigint").alias("id"), *[F.col(c) for c in cols if c in base.columns])
         out[table] = wh.layer(
             f"dimension_snapshots/{table}",
@@ -218,15 +216,14 @@ def order_wide(wh: Warehouse, as_of: _dt.date = orders.DEFAULT_AS_OF) -> DataFra
 
     name = "order_wide" if as_of == orders.DEFAULT_AS_OF else f"order_wide_{as_of:%Y%m%d}"
     w = wh.layer(name, build)
-    if name == "order_wide" and not wh.is_complete("_topics/dwm_order_wide"):
-        publish_json(w, wh.path("_topics/dwm_order_wide"))
+    if name == "order_wide":
+        wh.write_once("_topics/dwm_order_wide", lambda folder: publish_json(w, folder))
     return w
 
 
 def payment_wide(wh: Warehouse) -> DataFrame:
     w = wh.layer("payment_wide", lambda: orders.payment_wide(payments_typed(wh), order_wide(wh)))
-    if not wh.is_complete("_topics/dwm_payment_wide"):
-        publish_json(w, wh.path("_topics/dwm_payment_wide"))
+    wh.write_once("_topics/dwm_payment_wide", lambda folder: publish_json(w, folder))
     return w
 
 
@@ -262,8 +259,7 @@ def product_stats(wh: Warehouse) -> DataFrame:
         )
 
     s = _summary(wh, "product_stats", build)
-    if not wh.is_complete("_topics/dws_product_stats"):
-        publish_json(s.drop("dt"), wh.path("_topics/dws_product_stats"))
+    wh.write_once("_topics/dws_product_stats", lambda folder: publish_json(s.drop("dt"), folder))
     return s
 
 

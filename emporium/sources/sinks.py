@@ -10,11 +10,11 @@ def publish_json(df: DataFrame, path: str, partition_by: str | None = None) -> N
     """Write each row as one JSON document per line, the file form of a message topic."""
     if partition_by:
         out = df.select(F.col(partition_by), F.to_json(F.struct(*[c for c in df.columns if c != partition_by])).alias("value"))
-        out.write.mode("overwrite").partitionBy(partition_by).text(path)
+        out.write.partitionBy(partition_by).text(path)
     else:
-        df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode("overwrite").text(path)
+        df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.text(path)
 
 
-def write_text_archive(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write `line` verbatim into text files partitioned by `ingest_date`."""
-    rows.select("ingest_date", "line").write.mode(mode).partitionBy("ingest_date").text(path)
+def write_text_archive(rows: DataFrame, path: str) -> None:
+    """Write `line` verbatim into text files partitioned by `ingest_date` under a new folder."""
+    rows.select("ingest_date", "line").write.partitionBy("ingest_date").text(path)

@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,8 +82,37 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def complete_path(self, name: str) -> str | None:
+        """Folder of the first complete build of `name`, or None.
+
+        Builds go to fresh `build=<time>-<id>` folders and are never overwritten or
+        deleted; a build is complete once its `_SUCCESS` marker exists. Concurrent or
+        crashed builders therefore never disturb a reader, and every reader picks the
+        same (earliest) complete build.
+        """
+        fs, p = _hadoop_fs(self.spark, self.path(name))
+        if not fs.exists(p):
+            return None
+        builds = sorted(
+            str(st.getPath().getName()) for st in fs.listStatus(p) if st.getPath().getName().startswith("build=")
+        )
+        for b in builds:
+            candidate = f"{self.path(name)}/{b}"
+            if path_exists(self.spark, f"{candidate}/_SUCCESS"):
+                return candidate
+        return None
+
     def is_complete(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return self.complete_path(name) is not None
+
+    def write_once(self, name: str, write: Callable[[str], None]) -> str:
+        """Run `write(folder)` into a fresh build folder unless a complete build exists."""
+        done = self.complete_path(name)
+        if done is not None:
+            return done
+        folder = f"{self.path(name)}/build={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        write(folder)
+        return self.complete_path(name) or folder
 
     def layer(
         self,
@@ -89,16 +120,17 @@ class Warehouse:
         build: Callable[[], DataFrame],
         partition_by: list[str] | None = None,
     ) -> DataFrame:
-        """Return layer `name`, building and writing it first if no complete copy exists."""
+        """Return layer `name`, building and writing it first if no complete build exists."""
         if name in self._cache:
             return self._cache[name]
-        path = self.path(name)
-        if not self.is_complete(name):
-            writer = build().write.mode("overwrite")
+
+        def write(folder: str) -> None:
+            writer = build().write
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
-        df = self.spark.read.parquet(path)
+            writer.parquet(folder)
+
+        df = self.spark.read.parquet(self.write_once(name, write))
         self._cache[name] = df
         return df
 

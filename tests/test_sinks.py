@@ -17,7 +17,7 @@ def _wh(spark, dataset):
 def test_text_archive_reads_back_per_day(spark):
     wh = _wh(spark, "odd")
     rows = layers.raw_log_archive(wh)
-    written = spark.read.text(wh.path("raw_log_archive"))
+    written = spark.read.text(wh.complete_path("raw_log_archive"))
     got = Counter((str(r["ingest_date"]), r["value"]) for r in written.collect())
     want = Counter((str(r["ingest_date"]), r["line"]) for r in rows.collect())
     assert got == want
@@ -26,13 +26,13 @@ def test_text_archive_reads_back_per_day(spark):
 def test_fact_topics_and_dimension_tables(spark):
     wh = _wh(spark, "odd")
     routed = layers.routed(wh)
-    topics = spark.read.text(wh.path("_topics/facts"))
+    topics = spark.read.text(wh.complete_path("_topics/facts"))
     want = {r["sink_table"]: r["count"] for r in routed.where("sink_type = 'kafka'").groupBy("sink_table").count().collect()}
     got = {r["sink_table"]: r["count"] for r in topics.groupBy("sink_table").count().collect()}
     assert got == want
     plan = layers.dim_provision(wh).collect()
     for row in plan:
-        cols = spark.read.parquet(wh.path(f"dimensions/{row['sink_table']}")).columns
+        cols = spark.read.parquet(wh.complete_path(f"dimensions/{row['sink_table']}")).columns
         assert row["pk"] in cols
 
 
