@@ -208,21 +208,28 @@ def run_cdc_routing(spark, binlog_dir: str, rules_path: str, paths: StreamPaths,
     """Route clean changes with the rules current at each micro-batch.
 
     Each batch re-reads the routing table (so rule edits apply from the next batch without
-    a restart), writes its routed rows and its fact payloads under its own batch id, and
-    a replayed batch overwrites exactly its own output, so nothing is written twice.
+    a restart) and writes its routed rows and its fact payloads under its own batch id. A
+    replayed batch whose output is complete writes nothing; an incomplete one is rewritten
+    in place, so downstream file streams see each batch's files once.
     """
     if spark.read.parquet(rules_path).limit(1).count() == 0:
         raise ValueError(f"routing rules at {rules_path} are empty")
     clean = cdc.clean_changes(change_stream(spark, binlog_dir))
 
     def route_batch(batch: DataFrame, batch_id: int) -> None:
+        routed_dir = f"{paths.out('routed')}/batch_id={batch_id}"
+        facts_dir = f"{paths.out('fact_topics')}/batch_id={batch_id}"
+        if path_exists(spark, f"{routed_dir}/_SUCCESS") and path_exists(spark, f"{facts_dir}/_SUCCESS"):
+            return  # a replay of a batch whose output is complete writes nothing
         rules = cdc.current_rules(spark.read.parquet(rules_path))
         routed = cdc.route_changes(batch, rules, cdc.rules_fit_broadcast(rules)).persist()
-        routed.write.mode("overwrite").parquet(f"{paths.out('routed')}/batch_id={batch_id}")
-        facts = routed.where(F.col("sink_type") == cdc.SINK_FACT).select(
-            "sink_table", F.to_json("payload_map").alias("value")
-        )
-        facts.write.mode("overwrite").partitionBy("sink_table").text(f"{paths.out('fact_topics')}/batch_id={batch_id}")
+        if not path_exists(spark, f"{routed_dir}/_SUCCESS"):
+            routed.write.mode("overwrite").parquet(routed_dir)
+        if not path_exists(spark, f"{facts_dir}/_SUCCESS"):
+            facts = routed.where(F.col("sink_type") == cdc.SINK_FACT).select(
+                "sink_table", F.to_json("payload_map").alias("value")
+            )
+            facts.write.mode("overwrite").partitionBy("sink_table").text(facts_dir)
         routed.unpersist()
 
     w = clean.writeStream.foreachBatch(route_batch).option("checkpointLocation", paths.checkpoint("cdc_routing"))
@@ -398,11 +405,20 @@ def run_product_stats(spark, products: DataFrame, paths: StreamPaths,
     core = stats.product_stats_core(measures)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        enriched = stats.enrich_products(batch, products).withColumn("dt", local_day(F.col("stt"))).persist()
-        enriched.write.mode("overwrite").partitionBy("dt").parquet(f"{paths.out('product_stats')}/batch_id={batch_id}")
-        enriched.drop("dt").select(F.to_json(F.struct("*")).alias("value")).write.mode("overwrite").text(
-            f"{paths.out('product_stats_topic')}/batch_id={batch_id}"
+        table_dir = f"{paths.out('product_stats')}/batch_id={batch_id}"
+        topic_dir = f"{paths.out('product_stats_topic')}/batch_id={batch_id}"
+        if path_exists(spark, f"{table_dir}/_SUCCESS") and path_exists(spark, f"{topic_dir}/_SUCCESS"):
+            return  # replay of a completed batch
+        enriched = (
+            stats.enrich_products(batch, products)
+            .withColumn("ts", F.unix_millis(F.current_timestamp()))
+            .withColumn("dt", local_day(F.col("stt")))
+            .persist()
         )
+        if not path_exists(spark, f"{table_dir}/_SUCCESS"):
+            enriched.write.mode("overwrite").partitionBy("dt").parquet(table_dir)
+        if not path_exists(spark, f"{topic_dir}/_SUCCESS"):
+            enriched.drop("dt").select(F.to_json(F.struct("*")).alias("value")).write.mode("overwrite").text(topic_dir)
         enriched.unpersist()
 
     w = core.writeStream.outputMode("append").foreachBatch(write_batch).option(
