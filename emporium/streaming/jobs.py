@@ -220,7 +220,10 @@ def run_cdc_routing(spark, binlog_dir: str, rules_path: str, paths: StreamPaths,
         routed_dir = f"{paths.out('routed')}/batch_id={batch_id}"
         facts_dir = f"{paths.out('fact_topics')}/batch_id={batch_id}"
         if path_exists(spark, f"{routed_dir}/_SUCCESS") and path_exists(spark, f"{facts_dir}/_SUCCESS"):
-            return  # a replay of a batch whose output is complete writes nothing
+            # A replay of a batch whose output is complete writes nothing; the batch is
+            # still run so the de-duplication state commits its version for this batch.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         rules = cdc.current_rules(spark.read.parquet(rules_path))
         routed = cdc.route_changes(batch, rules, cdc.rules_fit_broadcast(rules)).persist()
         if not path_exists(spark, f"{routed_dir}/_SUCCESS"):
@@ -408,7 +411,9 @@ def run_product_stats(spark, products: DataFrame, paths: StreamPaths,
         table_dir = f"{paths.out('product_stats')}/batch_id={batch_id}"
         topic_dir = f"{paths.out('product_stats_topic')}/batch_id={batch_id}"
         if path_exists(spark, f"{table_dir}/_SUCCESS") and path_exists(spark, f"{topic_dir}/_SUCCESS"):
-            return  # replay of a completed batch
+            # replay of a completed batch: run it for the aggregation state, write nothing
+            batch.write.format("noop").mode("overwrite").save()
+            return
         enriched = (
             stats.enrich_products(batch, products)
             .withColumn("ts", F.unix_millis(F.current_timestamp()))

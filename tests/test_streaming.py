@@ -104,3 +104,33 @@ def test_unique_visit_stream_emits_each_day_once(spark):
     jobs.run_unique_visits(spark, paths)
     got = sorted((str(r["visit_date"]), r["log_id"]) for r in jobs.read_output(spark, paths, "unique_visits").collect())
     assert got == [("2024-03-05", 1), ("2024-03-06", 4)]
+
+
+def test_replayed_batch_writes_nothing_twice(spark):
+    import os
+
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, rules, paths = f"{root}/in", f"{root}/rules", jobs.StreamPaths(f"{root}/out")
+    schema = "source_table string, operate_type string, sink_type string, sink_table string, sink_columns string, sink_pk string, sink_extend string"
+    spark.createDataFrame([("t", "insert", "kafka", "dwd_t", None, "id", None)], schema).write.parquet(rules)
+    rows = [(i, dt.datetime(2024, 3, 6, 12, 0, i), json.dumps({"table": "t", "type": "insert", "data": {"id": i}})) for i in range(1, 4)]
+    spark.createDataFrame(rows, "binlog_pos bigint, captured_at timestamp, message string").coalesce(1).write.parquet(src)
+    jobs.run_cdc_routing(spark, src, rules, paths)
+
+    def files():
+        out = set()
+        for folder, _dirs, names in os.walk(f"{root}/out"):
+            if "_checkpoints" not in folder:
+                out |= {os.path.join(folder, n) for n in names if not n.startswith(".")}
+        return out
+
+    before = files()
+    commits = f"{root}/out/_checkpoints/cdc_routing/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    # this test's own checkpoint: forget that the last batch finished, so it runs again
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    jobs.run_cdc_routing(spark, src, rules, paths)
+    assert files() == before
+    assert sorted(r["binlog_pos"] for r in jobs.read_output(spark, paths, "routed").collect()) == [1, 2, 3]
