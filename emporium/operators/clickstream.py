@@ -15,7 +15,7 @@ from ..functions.time import local_day_from_millis
 
 # Declared schema of one behaviour event. Leaf values are read as text so that a number
 # where text is expected (or the reverse) never fails the whole line; they are typed after.
-LOG_SCHEMA = (
+EVENT_FIELDS = (
     "common struct<mid string, uid string, ar string, ch string, vc string, is_new string,"
     " os string, md string, ba string>,"
     " start map<string,string>,"
@@ -23,9 +23,11 @@ LOG_SCHEMA = (
     " during_time string>,"
     " displays array<struct<item_type string, item string, display_type string,"
     " `order` string, pos_id string>>,"
-    " ts string,"
-    " _corrupt_record string"
+    " ts string"
 )
+LOG_SCHEMA = EVENT_FIELDS + ", _corrupt_record string"
+# The same event as a struct type, for reading lines from their VARIANT form.
+EVENT_TYPE = f"struct<{EVENT_FIELDS}>"
 
 KIND_START = "start"
 KIND_PAGE = "page"
@@ -43,24 +45,23 @@ def parse_log(raw: DataFrame) -> DataFrame:
     log_id, received_at, kind, reason, the typed event fields, and `line` kept only for
     rejects (so the multi-kilobyte payloads of good lines are not carried further).
     """
-    e = F.from_json(F.col("line"), LOG_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = raw.select("log_id", "received_at", "line", e.alias("e"))
-    # A complete JSON object starts with "{" after optional white space and parses cleanly.
-    parsed_ok = F.col("e").isNotNull() & F.col("e._corrupt_record").isNull()
-    starts_object = F.col("line").rlike(r"^\s*\{")
+    strict = F.from_json(F.col("line"), LOG_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = raw.select("log_id", "received_at", "line", strict.alias("strict"))
+    strict_ok = F.col("strict").isNotNull() & F.col("strict._corrupt_record").isNull()
+    # A JSON object the declared schema cannot take as a whole (say `"common": "x"` or a
+    # number among the impressions) is read field by field from its VARIANT form instead,
+    # each field that does not fit becoming null. Only those few lines are parsed again.
+    loose = F.try_parse_json(F.when(~strict_ok, F.col("line")))
+    event = F.when(strict_ok, F.col("strict").dropFields("_corrupt_record")).otherwise(
+        F.try_variant_get(loose, "$", EVENT_TYPE)
+    )
+    parsed = parsed.select(
+        "log_id", "received_at", "line", event.alias("e"),
+        # A complete JSON object starts with "{" after optional white space and parses.
+        (F.col("line").rlike(r"^\s*\{") & (strict_ok | loose.isNotNull())).alias("is_object"),
+    )
     has_common = F.col("e.common").isNotNull() & F.col("e.common.mid").isNotNull()
-    # A line the declared schema cannot take may still be a JSON object whose `common`
-    # block is the problem (for example `"common": "x"`); such lines are 'no_common'.
-    # Only these few lines are parsed a second time.
-    loose = F.try_parse_json(F.col("line"))
-    loose_mid = F.try_variant_get(loose, "$.common.mid", "string")
-    loose_common_ok = F.try_variant_get(loose, "$.common", "map<string,variant>").isNotNull() & loose_mid.isNotNull()
-    reason = (
-        F.when(starts_object & parsed_ok, F.when(~has_common, F.lit("no_common")))
-        .when(starts_object & loose.isNotNull() & ~loose_common_ok, F.lit("no_common"))
-        .otherwise(F.lit("malformed"))
-    )
-    reason = F.when(starts_object & parsed_ok & has_common, F.lit(None).cast("string")).otherwise(reason)
+    reason = F.when(~F.col("is_object"), F.lit("malformed")).when(~has_common, F.lit("no_common"))
     start_size = F.coalesce(F.size(F.col("e.start")), F.lit(0))
     kind = (
         F.when(reason.isNotNull(), F.lit(KIND_REJECT))

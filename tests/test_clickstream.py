@@ -33,6 +33,7 @@ def test_rejects_and_kinds(spark):
         json.dumps({"common": {"ar": "1"}, "ts": 1}),  # common without mid
         "[1, 2]",  # not an object
         json.dumps({"common": "x", "ts": 1}),  # common is not an object
+        json.dumps({"common": {"mid": "m9"}, "page": {"page_id": "p"}, "displays": [1, {"item": "3"}], "ts": 5}),
         line("m1", DAY1, page={"page_id": "home"}, start={}, displays=[{"item": "1", "item_type": "sku_id"}, {"item": 2, "item_type": "sku_id"}]),
         line("m1", DAY1 + 1, start={"entry": "icon"}, displays=[{"item": "1"}]),
     ]
@@ -40,12 +41,12 @@ def test_rejects_and_kinds(spark):
     got = {r["log_id"]: (r["kind"], r["reason"]) for r in events.collect()}
     assert got == {
         1: ("reject", "malformed"), 2: ("reject", "no_common"), 3: ("reject", "no_common"),
-        4: ("reject", "malformed"), 5: ("reject", "no_common"), 6: ("page", None), 7: ("start", None),
+        4: ("reject", "malformed"), 5: ("reject", "no_common"), 6: ("page", None), 7: ("page", None), 8: ("start", None),
     }
-    shown = clickstream.display_log(events.where("kind = 'page'")).orderBy("position").collect()
+    shown = clickstream.display_log(events.where("log_id = 7")).orderBy("position").collect()
     assert [(r["position"], r["item"]) for r in shown] == [(1, "1"), (2, "2")]
     split = {r["log_id"]: r["display_ct"] for r in clickstream.log_split_rows(events).collect()}
-    assert split[6] == 2 and split[7] == 0
+    assert split[6] == 2 and split[7] == 2 and split[8] == 0
 
 
 def test_repeated_log_id_counts_once(spark):
