@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import parse_wall_time
+from ..sources.tables import spread_by_key
 
 SINK_FACT = "kafka"
 SINK_DIMENSION = "hbase"
@@ -28,7 +29,8 @@ def parse_changes(db_binlog: DataFrame) -> DataFrame:
     reason is 'malformed' (not a complete JSON object), 'no_table' (table absent or
     null) or 'no_data' (data absent, null, not an object, or empty); null when clean.
     """
-    distinct = db_binlog.select("binlog_pos", "captured_at", "message").distinct()
+    raw = spread_by_key(db_binlog.select("binlog_pos", "captured_at", "message"), "binlog_pos")
+    distinct = raw.distinct()
     return parse_messages(distinct)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import local_day_from_millis
+from ..sources.tables import spread_by_key
 
 # Declared schema of one behaviour event. Leaf values are read as text so that a number
 # where text is expected (or the reverse) never fails the whole line; they are typed after.
@@ -135,7 +136,8 @@ def parse_distinct(app_log: DataFrame) -> DataFrame:
     Rows repeated under one log_id are whole copies, so whole parsed rows are
     de-duplicated with a hash aggregation on the row itself.
     """
-    return parse_log(app_log.select("log_id", "received_at", "line")).distinct()
+    raw = spread_by_key(app_log.select("log_id", "received_at", "line"), "log_id")
+    return parse_log(raw).distinct()
 
 
 def split_log(app_log: DataFrame) -> DataFrame:
