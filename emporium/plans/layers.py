@@ -9,6 +9,7 @@ partitions on every read.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,36 +126,49 @@ def cdc_routing(wh: Warehouse) -> DataFrame:
 def dim_provision(wh: Warehouse) -> DataFrame:
     """The dimension tables the rules need; missing ones are created empty, never altered."""
     plan = dimensions.dim_provision(wh.table(tables.ROUTING_RULES))
-    for row in plan.collect():  # a handful of configuration rows
+    rows = plan.collect()  # a handful of configuration rows
+
+    def create(row) -> None:
         cols = [c for c in dict.fromkeys([row["pk"], *row["columns"]]) if c]
         schema = ", ".join(f"`{c}` string" for c in cols)
         wh.write_once(
             f"dimensions/{row['sink_table']}",
-            lambda folder, schema=schema: wh.spark.createDataFrame([], schema).write.parquet(folder),
+            lambda folder: wh.spark.createDataFrame([], schema).write.parquet(folder),
         )
+
+    _each(create, rows)
     return plan
 
 
+def _each(fn, items) -> list:
+    """Run small independent Spark jobs from a few threads, so they share the cluster."""
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 def upsert_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
     """Apply routed dimension changes to every provisioned dimension table.
 
     Provisioned tables hold text columns, as the dimension store does; each gets a new
     complete snapshot with the changes routed to it (last write per column, deletes
-    remove). Returns the snapshots by table name.
+    remove). The tables are independent, so their jobs run side by side. Returns the
+    snapshots by table name.
     """
-    out = {}
-    for row in dim_provision(wh).collect():  # a handful of configuration rows
+    plan = dim_provision(wh).collect()
+    routed(wh)
+
+    def upsert(row):
         table, pk = row["sink_table"], row["pk"]
         cols = {c: "string" for c in dict.fromkeys(row["columns"]) if c and c != pk}
         base = wh.spark.read.parquet(wh.complete_path(f"dimensions/{table}"))
         base = base.select(F.col(pk).cast("bigint").alias("id"), *[F.col(c) for c in cols if c in base.columns])
-        out[table] = wh.layer(
+        snap = wh.layer(
             f"dimension_snapshots/{table}",
-            lambda base=base, table=table, cols=cols: dimensions.apply_changes(
-                base, routed_to(wh, table), cols, key="id"
-            ),
+            lambda: dimensions.apply_changes(base, routed_to(wh, table), cols, key="id"),
         )
-    return out
+        return table, snap
+
+    return dict(_each(upsert, plan))
 
 
 def routed_to(wh: Warehouse, sink_table: str) -> DataFrame:
