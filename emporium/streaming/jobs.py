@@ -76,13 +76,49 @@ def _file_sink(df: DataFrame, paths: StreamPaths, name: str, trigger: str, parti
 
 
 def read_stream(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
-    """A folder of arriving Parquet files as a stream; `max_files` caps files per batch."""
+    """A folder of arriving Parquet files as a stream; `max_files` caps files per batch.
+    The folder is created when missing, so a job can start before its input's producer."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        fs.mkdirs(p)
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     return r.parquet(folder)
 
 
+def output_schema(spark: SparkSession, folder: str, timeout_s: float = 600.0):
+    """Schema of another job's output folder, waiting until its first batch is committed
+    (a file sink's `_spark_metadata/0`, or any Parquet file for a per-batch sink)."""
+    deadline = time.time() + timeout_s
+    while True:
+        if path_exists(spark, f"{folder}/_spark_metadata/0") or _has_parquet(spark, folder):
+            return spark.read.parquet(folder).schema
+        if time.time() > deadline:
+            raise TimeoutError(f"no output in {folder} after {timeout_s} s")
+        time.sleep(2)
+
+
+def _has_parquet(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
+def read_output_stream(spark: SparkSession, paths: "StreamPaths", name: str) -> DataFrame:
+    """Another job's output folder as a stream, all new files per micro-batch."""
+    folder = paths.out(name)
+    return read_stream(spark, folder, output_schema(spark, folder))
+
+
 def read_arrivals(spark: SparkSession, folder: str, schema) -> DataFrame:
     """Raw arriving files, one per micro-batch, so batches follow arrival order."""
     return read_stream(spark, folder, schema, max_files=1)
@@ -111,7 +147,7 @@ def run_raw_log_archive(spark, app_log_dir: str, paths: StreamPaths, trigger: st
 def run_log_split(spark, app_log_dir: str, paths: StreamPaths, trigger: str = AVAILABLE_NOW,
                   dedup_delay: str = "1 hour"):
     """Parse, de-duplicate, repair the new flag in arrival order and write the event layer
-    (partitioned by kind: start, page, reject), then the impression layer from it."""
+    (kind start, page or reject on every row), then the impression layer from it."""
     src = read_arrivals(spark, app_log_dir, APP_LOG_SCHEMA)
     parsed = clickstream.parse_log(src).withColumn("displays_json", F.to_json("displays")).drop("displays")
     distinct = parsed.withWatermark("received_at", dedup_delay).dropDuplicates(["log_id", "received_at"])
@@ -125,7 +161,9 @@ def run_log_split(spark, app_log_dir: str, paths: StreamPaths, trigger: str = AV
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
     events = repaired.unionByName(rejects.select(*[c.split()[0] for c in EVENT_COLUMNS.split(", ")]))
-    q = _file_sink(events, paths, "log_events", trigger, ["kind"])
+    # `kind` stays a column (not a folder level), so readers that start before the first
+    # batch see the same schema as those that start after it.
+    q = _file_sink(events, paths, "log_events", trigger)
     _finish([q], trigger)
     pages = read_stream(spark, paths.out("log_events"), EVENT_COLUMNS)
     pages = pages.where(F.col("kind") == clickstream.KIND_PAGE).withColumn(
@@ -330,7 +368,7 @@ def run_order_wide(spark, paths: StreamPaths, dims: dict[str, DataFrame],
 
 
 def order_wide_stream(spark, paths: StreamPaths) -> DataFrame:
-    return read_stream(spark, paths.out("order_wide"), spark.read.parquet(paths.out("order_wide")).schema)
+    return read_output_stream(spark, paths, "order_wide")
 
 
 def run_payment_wide(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, lateness: str = "2 hours"):
@@ -368,7 +406,7 @@ def run_visitor_stats(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, l
     """Union pages, unique visits and bounces, one watermark after the union, 10 s windows."""
     pages = pages_with_arrival(spark, paths)
     visits = read_stream(spark, paths.out("unique_visits"), UV_COLUMNS)
-    bounced = read_stream(spark, paths.out("bounces"), spark.read.parquet(paths.out("bounces")).schema)
+    bounced = read_output_stream(spark, paths, "bounces")
     measures = stats.visitor_measures(pages, visits, bounced).withWatermark("t", lateness)
     qs = _finish([_summary_sink(stats.visitor_stats(measures), paths, "visitor_stats", trigger)], trigger)
     if trigger == AVAILABLE_NOW:
@@ -396,9 +434,9 @@ def run_product_stats(spark, products: DataFrame, paths: StreamPaths,
     """Seven measure streams, one watermark after the union; closed windows are enriched
     and written per batch id (and published as JSON), so replays overwrite themselves."""
     pages = pages_with_arrival(spark, paths)
-    shown = read_stream(spark, paths.out("display_log"), spark.read.parquet(paths.out("display_log")).schema)
+    shown = read_output_stream(spark, paths, "display_log")
     wide = order_wide_stream(spark, paths)
-    pay = read_stream(spark, paths.out("payment_wide"), spark.read.parquet(paths.out("payment_wide")).schema)
+    pay = read_output_stream(spark, paths, "payment_wide")
     routed = read_stream(spark, paths.out("routed"), ROUTED_SCHEMA).where(F.col("sink_type") == cdc.SINK_FACT)
     activity = cdc.product_activity(routed.select(
         "binlog_pos", "captured_at", F.col("source_table").alias("table"),
@@ -434,8 +472,7 @@ def run_product_stats(spark, products: DataFrame, paths: StreamPaths,
 
 def run_keyword_product_stats(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW):
     """Stateless: each arriving product summary row becomes its keyword rows at once."""
-    folder = paths.out("product_stats")
-    rows = read_stream(spark, folder, spark.read.parquet(folder).schema)
+    rows = read_output_stream(spark, paths, "product_stats")
     out = keywords.keyword_product_stats(rows)
     return _finish([_summary_sink(out, paths, "keyword_product_stats", trigger)], trigger)
 

@@ -134,3 +134,21 @@ def test_replayed_batch_writes_nothing_twice(spark):
     jobs.run_cdc_routing(spark, src, rules, paths)
     assert files() == before
     assert sorted(r["binlog_pos"] for r in jobs.read_output(spark, paths, "routed").collect()) == [1, 2, 3]
+
+
+def test_continuous_trigger_picks_up_new_files(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, paths = f"{root}/in", jobs.StreamPaths(f"{root}/out")
+    t0 = dt.datetime(2024, 3, 6, 12)
+    queries = jobs.run_log_split(spark, src, paths, trigger="1 second")
+    try:
+        arrive(spark, src, [(1, t0, page("a", DAY1))])
+        for q in queries:
+            q.processAllAvailable()
+        arrive(spark, src, [(2, t0, page("a", DAY1 + 1, last="home"))])
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert sorted(r["log_id"] for r in jobs.read_output(spark, paths, "log_events").collect()) == [1, 2]
