@@ -399,7 +399,10 @@ def _report_late_rows(spark, queries: list[StreamingQuery], paths: StreamPaths,
 
 
 def _summary_sink(df: DataFrame, paths: StreamPaths, name: str, trigger: str):
-    return _file_sink(df.withColumn("dt", local_day(F.col("stt"))), paths, name, trigger, ["dt"])
+    """Closed windows appended by UTC+8 day of the window start, stamped with the emission
+    time (`ts`, epoch ms of the micro-batch) in the sink only."""
+    out = df.withColumn("ts", F.unix_millis(F.current_timestamp())).withColumn("dt", local_day(F.col("stt")))
+    return _file_sink(out, paths, name, trigger, ["dt"])
 
 
 def run_visitor_stats(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, lateness: str = "3 days"):
