@@ -41,10 +41,6 @@ def parse_wall_time(text: Column) -> Column:
     )
 
 
-def millis_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
 def day_start(day: _dt.date | str) -> Column:
     """The instant at which a UTC+8 calendar day starts."""
     return F.timestamp_millis(F.lit(day_start_millis(day)))
@@ -62,12 +58,3 @@ def as_date(day: _dt.date | str) -> _dt.date:
     if isinstance(day, _dt.date):
         return day
     return _dt.date.fromisoformat(str(day))
-
-
-def on_local_day(ts: Column, day: _dt.date | str) -> Column:
-    """True where the timestamp falls on the given UTC+8 day.
-
-    Written as a range on the raw column so that it can be pushed into a Parquet scan.
-    """
-    start = day_start_millis(day)
-    return (ts >= F.timestamp_millis(F.lit(start))) & (ts < F.timestamp_millis(F.lit(start + MS_PER_DAY)))

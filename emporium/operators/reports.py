@@ -30,7 +30,7 @@ def with_dt(summary: DataFrame) -> DataFrame:
     return summary.withColumn("dt", local_day(F.col("stt")))
 
 
-def daily_gmv(spark: SparkSession, product_stats: DataFrame, day=DEFAULT_DAY) -> DataFrame:
+def daily_gmv(product_stats: DataFrame, day=DEFAULT_DAY) -> DataFrame:
     """One row: the day's summed order amount; 0 on a day without rows."""
     total = on_day(product_stats, day).agg(F.sum("order_amount").alias("s"))
     return total.select(

@@ -144,7 +144,7 @@ def approx_sku_daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily reports
 
 def daily_gmv(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
-    return reports.daily_gmv(spark, layers.product_stats(warehouse(spark, source_dir)), day)
+    return reports.daily_gmv(layers.product_stats(warehouse(spark, source_dir)), day)
 
 
 def province_sales(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:

@@ -26,7 +26,7 @@ def test_visitor_comparison_rounding(spark):
 def test_empty_day(spark):
     schema = "stt timestamp, is_new string, uv_ct bigint, pv_ct bigint, sv_ct bigint, uj_ct bigint, dur_sum bigint, order_amount decimal(38,2)"
     empty = spark.createDataFrame([], schema)
-    assert reports.daily_gmv(spark, empty, "2024-03-05").collect()[0]["gmv"] == D("0.00")
+    assert reports.daily_gmv(empty, "2024-03-05").collect()[0]["gmv"] == D("0.00")
     series = reports.hourly_series(spark, reports.visitors_by_hour(empty, "2024-03-05")).collect()
     assert [r["hr"] for r in series] == [f"{h:02d}" for h in range(24)]
     assert all(r["uv"] == 0 and r["pv"] == 0 and r["new_uv"] == 0 for r in series)
