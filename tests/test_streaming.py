@@ -152,3 +152,19 @@ def test_continuous_trigger_picks_up_new_files(spark):
         for q in queries:
             q.stop()
     assert sorted(r["log_id"] for r in jobs.read_output(spark, paths, "log_events").collect()) == [1, 2]
+
+
+def test_topic_records_become_job_inputs(spark):
+    from emporium.streaming import kafka
+
+    recs = spark.createDataFrame(
+        [("{}", dt.datetime(2024, 3, 6, 12), 2, 5)], "value string, timestamp timestamp, partition int, offset bigint"
+    )
+    row = kafka.app_log_from_topic(recs).collect()[0]
+    assert row["log_id"] == 2 * (1 << 40) + 5 and row["line"] == "{}"
+    if not kafka.connector_available(spark):
+        try:
+            kafka.read_topic(spark, "localhost:1", "t")
+        except RuntimeError:
+            return
+        raise AssertionError("a missing connector must be reported")
