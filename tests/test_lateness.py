@@ -34,3 +34,38 @@ def test_late_rows_match_replay(spark):
         seen_max = top if seen_max is None else max(seen_max, top)
     assert got == sorted(want)
     assert want  # the generated arrivals do include late rows
+
+
+def _replay(rows, delay, trigger=1_000):
+    """rows: (id, event_ms, arrival_ms). Ids dropped as late by a replay of micro-batches."""
+    batches, late, seen = {}, set(), None
+    for i, e, a in rows:
+        batches.setdefault(a // trigger, []).append((i, e))
+    for b in sorted(batches):
+        mark = None if seen is None else seen - delay
+        late |= {i for i, e in batches[b] if mark is not None and (e // 10_000 + 1) * 10_000 <= mark}
+        top = max(e for _, e in batches[b])
+        seen = top if seen is None else max(seen, top)
+    return late
+
+
+def test_report_on_the_tables_matches_replay(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+    from emporium.plans import layers, queries
+
+    source = data_dir("odd")
+    got = {(r["summary"], r["id"]) for r in queries.late_rows_report(spark, source).collect()}
+    wh = queries.warehouse(spark, source)
+    pages = layers.log_events(wh).where("kind = 'page' AND ts IS NOT NULL").select(
+        "log_id", "ts", F.unix_millis("received_at").alias("a")).collect()
+    want = {("visitor_stats", i) for i in _replay([(r[0], r[1], r[2]) for r in pages], queries.VISITOR_DELAY_MS)}
+    lines = (
+        layers.order_wide(wh).select("detail_id", F.unix_millis("create_time").alias("e"))
+        .join(layers.order_lines_typed(wh).select(F.col("id").alias("detail_id"), "binlog_pos"), "detail_id")
+        .join(layers.changes(wh).select("binlog_pos", F.unix_millis("captured_at").alias("a")), "binlog_pos")
+        .select("detail_id", "e", "a").collect()
+    )
+    want |= {("province_stats", i) for i in _replay([tuple(r) for r in lines], queries.PROVINCE_DELAY_MS)}
+    assert got == want
