@@ -116,13 +116,14 @@ def product_dimension(
 ) -> DataFrame:
     """Each SKU with its price and ids, plus family, brand and category names (null on a miss).
 
-    The three name tables are fixed-size lookups and are broadcast; the SKU catalogue is
-    the driving side, so no SKU is dropped.
+    Brands and categories are fixed-size lookups and are broadcast; product families grow
+    with the catalogue and are broadcast after a row-count check. The SKU catalogue is the
+    driving side, so no SKU is dropped.
     """
     sku = dim_sku.select(
         F.col("id").alias("sku_id"), "sku_name", "price", "spu_id", "tm_id", "category3_id"
     )
-    spu = F.broadcast(dim_spu.select(F.col("id").alias("spu_id"), "spu_name"))
+    spu = maybe_broadcast(dim_spu.select(F.col("id").alias("spu_id"), "spu_name"))
     tm = F.broadcast(dim_trademark.select(F.col("id").alias("tm_id"), "tm_name"))
     c3 = F.broadcast(dim_category3.select(F.col("id").alias("category3_id"), F.col("name").alias("category3_name")))
     return (
