@@ -363,7 +363,10 @@ def run_order_wide(spark, paths: StreamPaths, dims: dict[str, DataFrame],
         .withWatermark("create_time", lateness)
         .dropDuplicatesWithinWatermark(["binlog_pos"])
     )
-    wide = orders.order_wide(o, line, dims["province"], dims["user"], dims["product"], as_of)
+    wide = orders.order_wide(
+        o, line, dims["province"], dims["user"], dims["product"], as_of,
+        broadcast_products=dimensions.fits_broadcast(dims["product"]),
+    )
     return _finish([_file_sink(wide, paths, "order_wide", trigger)], trigger)
 
 
@@ -447,6 +450,7 @@ def run_product_stats(spark, products: DataFrame, paths: StreamPaths,
     ))
     measures = stats.product_measures(pages, shown, wide, pay, activity).withWatermark("t", lateness)
     core = stats.product_stats_core(measures)
+    ship_products = dimensions.fits_broadcast(products)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table_dir = f"{paths.out('product_stats')}/batch_id={batch_id}"
@@ -456,7 +460,7 @@ def run_product_stats(spark, products: DataFrame, paths: StreamPaths,
             batch.write.format("noop").mode("overwrite").save()
             return
         enriched = (
-            stats.enrich_products(batch, products)
+            stats.enrich_products(batch, products, ship_products)
             .withColumn("ts", F.unix_millis(F.current_timestamp()))
             .withColumn("dt", local_day(F.col("stt")))
             .persist()
