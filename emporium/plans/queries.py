@@ -198,7 +198,7 @@ def summaries_backfill(spark: SparkSession, source_dir: str, first_day=None, las
     )
 
 
-# Watermark delays of the original summary jobs: visitor statistics tolerate 3 s of
+# Watermark delays of the low-latency summary jobs: visitor statistics tolerate 3 s of
 # disorder on page events, province statistics none on order lines.
 VISITOR_DELAY_MS = 3_000
 PROVINCE_DELAY_MS = 0
