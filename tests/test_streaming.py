@@ -168,3 +168,26 @@ def test_topic_records_become_job_inputs(spark):
         except RuntimeError:
             return
         raise AssertionError("a missing connector must be reported")
+
+
+def test_visitor_summary_drops_and_reports_late_rows(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, paths = f"{root}/in", jobs.StreamPaths(f"{root}/out")
+    t0 = dt.datetime(2024, 3, 6, 12)
+    arrivals = [
+        [(1, t0, page("a", DAY1 + 1_000, last="home"))],
+        [(2, t0 + dt.timedelta(minutes=1), page("a", DAY1 + 60_000, last="home"))],
+        [(3, t0 + dt.timedelta(minutes=2), page("b", DAY1 + 2_000, last="home"))],  # late
+        [(9, t0 + dt.timedelta(days=30), page("z", FAR, last="home"))],
+    ]
+    for rows in arrivals:  # the whole chain catches up after each arrival
+        arrive(spark, src, rows)
+        jobs.run_log_split(spark, src, paths)
+        jobs.run_unique_visits(spark, paths)
+        jobs.run_bounces(spark, paths)
+        jobs.run_visitor_stats(spark, paths, lateness="1 second")
+    rows = {r["stt"]: r["pv_ct"] for r in jobs.read_output(spark, paths, "visitor_stats").collect()}
+    first_window = dt.datetime(2024, 3, 4, 16, 0, 0)  # UTC start of the window holding DAY1 + 1 s
+    assert rows[first_window] == 1  # the late page of device b was dropped
+    dropped = spark.read.parquet(paths.out("_late_rows")).collect()
+    assert sum(r["rows_dropped_by_watermark"] for r in dropped) >= 1
