@@ -70,6 +70,7 @@ _MEASURES = {
     "order_sku_num": "bigint", "order_amount": "decimal(16,2)", "order_oid": "bigint",
     "payment_amount": "decimal(16,2)", "paid_oid": "bigint", "refund_oid": "bigint",
     "refund_amount": "decimal(16,2)", "comment_ct": "bigint", "good_comment_ct": "bigint",
+    "act_pos": "bigint",
 }
 
 
@@ -120,6 +121,7 @@ def product_measures(
         refund_amount=F.when(kind == "order_refund_info", F.col("refund_amount")),
         comment_ct=F.when(kind == "comment_info", 1),
         good_comment_ct=F.when((kind == "comment_info") & (F.col("appraise") == "1201"), 1),
+        act_pos=F.col("binlog_pos"),
     )
     return (
         click_rows.unionByName(display_rows)
@@ -139,19 +141,42 @@ def exact_distinct(c: str, streaming: bool) -> Column:
 
 
 def product_stats_core(measures: DataFrame, window: str = WINDOW) -> DataFrame:
-    """Per 10 s window and SKU: sums, and exact distinct order, paid-order and refund counts."""
+    """Per 10 s window and SKU: sums, and exact distinct order, paid-order and refund counts.
+
+    On a stream, the favourite, cart, refund and comment measures are counted once per
+    change position (`act_pos`), so a change delivered twice by an upstream replay still
+    counts once; in batch each change is already a single row and plain sums are used.
+    """
     streaming = measures.isStreaming
+
     def total(c: str, t: str = "bigint") -> Column:
         return F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c)
 
+    def once_per_change(c: str) -> Column:
+        if not streaming:
+            return total(c)
+        return F.size(F.collect_set(F.when(F.col(c) == 1, F.col("act_pos")))).cast("bigint").alias(c)
+
+    def refund_total() -> Column:
+        if not streaming:
+            return total("refund_amount", MONEY_SUM)
+        entries = F.collect_set(
+            F.when(F.col("refund_oid").isNotNull() | F.col("refund_amount").isNotNull(),
+                   F.struct(F.col("act_pos").alias("pos"), F.col("refund_amount").alias("amount")))
+        )
+        summed = F.aggregate(
+            entries, F.lit(0).cast(MONEY_SUM), lambda acc, x: acc + F.coalesce(x["amount"], F.lit(0)).cast(MONEY_SUM)
+        )
+        return summed.cast(MONEY_SUM).alias("refund_amount")
+
     agg = measures.groupBy(F.window("t", window).alias("w"), "sku_id").agg(
-        total("display_ct"), total("click_ct"), total("favor_ct"), total("cart_ct"),
+        total("display_ct"), total("click_ct"), once_per_change("favor_ct"), once_per_change("cart_ct"),
         total("order_sku_num"), total("order_amount", MONEY_SUM),
         exact_distinct("order_oid", streaming).alias("order_ct"),
         total("payment_amount", MONEY_SUM),
         exact_distinct("paid_oid", streaming).alias("paid_order_ct"),
         exact_distinct("refund_oid", streaming).alias("refund_order_ct"),
-        total("refund_amount", MONEY_SUM), total("comment_ct"), total("good_comment_ct"),
+        refund_total(), once_per_change("comment_ct"), once_per_change("good_comment_ct"),
     )
     return agg.select(F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), *agg.columns[1:])
 
