@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import sentence_pieces, text_quality, token_counts, token_files, url_templates
+from . import decontamination, language_model, page_text, sentence_pieces, shingle_join, substring_dedup, text_quality, token_counts, token_files, url_templates
 from .scratch import new_folder
 
 #: Hosts and path starts with a fixed verdict.
@@ -59,3 +59,29 @@ def token_file_digests(spark: SparkSession, source_dir: str) -> DataFrame:
 def piece_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's number of pieces, and digests of its ids and of the text decoded from them."""
     return sentence_pieces.piece_digests(_table(spark, source_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's main text."""
+    return page_text.main_text(_table(spark, source_dir, "pages"))
+
+
+def passages_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document, with passages that repeat left only where they come first."""
+    return substring_dedup.remove_repeated_passages(_table(spark, source_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The benchmark items that each document contains."""
+    return decontamination.find_items(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the component of near duplicates it belongs to: three words, nine tenths in common."""
+    return shingle_join.near_duplicates(_table(spark, source_dir, "documents"), width=3, percent=90)
+
+
+def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's probability by the language model; a fifth of the documents, picked by the id's checksum, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_texts(_table(spark, source_dir, "documents"), held_out)

@@ -134,11 +134,12 @@ def text_features(docs: DataFrame) -> DataFrame:
 
     return docs.select(
         "doc_id",
+        F.xxhash64("doc_id", "text").alias("row_key"),
         "lang",
         F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         repeated_lines(text).alias("n_dup_lines"),
         bind(words(F.col("text")), features).alias("f"),
-    ).select("doc_id", "lang", "n_symbols", "n_dup_lines", "f.*")
+    ).select("doc_id", "row_key", "lang", "n_symbols", "n_dup_lines", "f.*")
 
 
 def base_failed() -> Column:
@@ -146,7 +147,7 @@ def base_failed() -> Column:
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, counts..., char_distance, word_distance, base_failed, kept), one for each document."""
+    """Rows (doc_id, counts..., char_distance, word_distance, base_failed, kept, row_key), one for each document."""
     rows = stored(text_features(docs), "text-features").withColumn("base_failed", base_failed())
     rows = rows.withColumns({"char_shares": shares(F.col("char_counts")), "word_shares": shares(F.col("word_counts"))})
     parts = len(CLASSES) + 1
@@ -170,5 +171,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     far = ((F.col("word_chars") >= LEAST_CHARACTERS) & characters_far) | ((F.col("n_words") >= LEAST_WORDS) & both_far)
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "char_distance", "word_distance",
-        "base_failed", (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"),
+        "base_failed", (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"), "row_key",
     )
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents that pass, with all their columns."""
+    failed = judge_quality(docs).where("NOT kept").select(F.col("row_key").alias("_key"))
+    return docs.join(failed, F.xxhash64("doc_id", "text") == F.col("_key"), "left_anti")
