@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import decontamination, sentence_pieces, shingle_join, substring_dedup, text_quality
-from emporium.llm.scratch import stored
+from emporium.llm.scratch import id_side, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -26,8 +26,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
     Of rows with equal ids one stays. Documents without an id all stay.
     """
     found = shingle_join.near_duplicates(docs)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionAll(docs.where("doc_id IS NULL"))
+    copies = stored(found.where("doc_id != component_id").select("doc_id").distinct(), "copies")
+    kept = docs.join(id_side(copies), "doc_id", "left_anti")
+    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    once = kept.join(id_side(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(id_side(repeated), "doc_id", "left_anti").unionAll(once)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

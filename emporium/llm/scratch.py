@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.sources.warehouse import checkpoint_root
 
@@ -23,6 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+#: Ids that a broadcast may hold: about 64 MB on each executor.
+MOST_BROADCAST = 2_000_000
+
+
+def id_side(ids: DataFrame) -> DataFrame:
+    """A written table of ids as one side of a join: sent to all tasks if it is counted to be small, else shuffled."""
+    return F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about this many bytes, so that a worker's memory stays bounded."""
     for batch in batches:

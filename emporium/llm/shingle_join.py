@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .scratch import small_batches, stored
+from .scratch import id_side, small_batches, stored
 
 #: Odd factors that set the words of a shingle apart.
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, 2 * i + 1, 1 << 64) for i in range(32)], np.uint64)
@@ -135,24 +135,13 @@ def _can_link(percent: int) -> Column:
 def _links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (u, v) of documents whose sets are similar enough."""
     pairs = stored(pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where("u != v").distinct(), "pairs")
-    nodes = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    sets = stored(_sets(docs.join(nodes, "doc_id", "left_semi"), width), "shingle-sets")
+    nodes = stored(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "paired")
+    sets = stored(_sets(docs.join(id_side(nodes), "doc_id", "left_semi"), width), "shingle-sets")
     sides = [sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("u", "v")]
     shared, total = F.size(F.array_intersect("of_u", "of_v")), F.size("of_u") + F.size("of_v")
     return pairs.join(sides[0], "u").join(sides[1], "v").where(100 * shared >= percent * (total - shared)).select("u", "v")
 
 
-def _groups(classes: DataFrame, *more: str) -> tuple[DataFrame, DataFrame]:
-    """Rows (group, node) of the groups' members, and rows (shingle, place, group, n, more...) of their prefixes."""
-    keys = ["n", "prefix_key", *more]
-    ids = classes.groupBy(*keys).agg(F.min("node").alias("group"))
-    members = classes.join(ids, keys).select("group", "node")
-    lists = classes.join(ids.select(F.col("group").alias("node")), "node").select(
-        F.posexplode("prefix").alias("place", "shingle"), F.col("node").alias("group"), "n", *more
-    )
-    return members, lists
-
-
 def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id), one for each document.
 
@@ -170,30 +159,39 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Da
         "shingle-classes",
     )
 
-    members, lists = _groups(classes)
-    lists = stored(lists, "shingle-lists")
-    pivots = lists.groupBy("shingle").agg(F.min(F.struct("place", "group", "n")).alias("p"), F.count("*").alias("size")).where("size > 1")
-    pivots = pivots.select("shingle", "p.*")
+    keys = ["n", "prefix_key"]
+    ids = classes.groupBy(*keys).agg(F.min("node").alias("group"))
+    members = stored(classes.join(ids, keys).select("group", "node"), "shingle-groups")
+    lists = classes.join(members.where("group = node").select("node"), "node").select(
+        F.posexplode("prefix").alias("place", "shingle"), F.col("node").alias("group"), F.col("n").cast("int").alias("n")
+    )
+    # Most shingles of a prefix stand in one group alone; only the others' lists go on.
+    pivot = F.min(F.struct("place", "group", "n")).alias("pivot")
+    pivots = lists.groupBy("shingle").agg(pivot, F.count("*").alias("size")).where("size > 1").select("shingle", "pivot")
+    shared = stored(lists.join(pivots, "shingle"), "shingle-lists")
     near = (
-        lists.alias("a").join(pivots.alias("b"), "shingle").where((F.col("a.group") != F.col("b.group")) & _can_link(percent))
-        .select(F.col("a.group").alias("group"), F.col("b.group").alias("v")).distinct()
+        shared.select(F.struct("group", "place", "n").alias("a"), F.col("pivot").alias("b"))
+        .where((F.col("a.group") != F.col("b.group")) & _can_link(percent))
+        .select("a.group", F.col("b.group").alias("v")).distinct()
     )
     within = members.select(F.col("node").alias("u"), F.col("group").alias("v"))
     first = stored(_links(docs, near.join(members, "group").select(F.col("node").alias("u"), "v").unionAll(within), width, percent), "links")
 
-    part = components(first)
-    placed = classes.join(part, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    members, lists = _groups(stored(placed, "shingle-classes"), "root")
-    by_part = lists.groupBy("shingle", "root").agg(F.count("*").alias("size"))
-    mixed = by_part.groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    # From here on a group is what one component has of it.
+    placed = members.join(components(first), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parts = placed.groupBy("group", "root").agg(F.min("node").alias("part"))
+    members = stored(placed.join(parts, ["group", "root"]).select("part", "node"), "shingle-parts")
+    lists = stored(shared.join(parts, "group").select("shingle", "place", "n", "part", "root"), "shingle-lists")
+    by_root = lists.groupBy("shingle", "root").agg(F.count("*").alias("size"))
+    mixed = by_root.groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
     lists = stored(lists.join(mixed.select("shingle", F.col("largest.root").alias("largest")), "shingle"), "shingle-lists")
     far = (
         lists.where("root != largest").alias("a").join(lists.alias("b"), "shingle")
         .where((F.col("a.root") != F.col("b.root")) & _can_link(percent))
-        .select(F.col("a.group").alias("group"), F.col("b.group").alias("other")).distinct()
+        .select(F.col("a.part").alias("part"), F.col("b.part").alias("other")).distinct()
     )
-    others = members.select(F.col("group").alias("other"), F.col("node").alias("v"))
-    rest = _links(docs, far.join(members, "group").join(others, "other").select(F.col("node").alias("u"), "v"), width, percent)
+    others = members.select(F.col("part").alias("other"), F.col("node").alias("v"))
+    rest = _links(docs, far.join(members, "part").join(others, "other").select(F.col("node").alias("u"), "v"), width, percent)
 
     final = components(first.unionAll(rest))
     roots = stored(least.join(final, "node", "left").select(*same, F.coalesce("root", "node").alias("component_id")), "shingle-components")

@@ -32,8 +32,8 @@ LONGEST_CODE = 20
 STRETCH = 64
 #: Ids after which a block closes; a longer document has a block of its own.
 BLOCK_IDS = 1 << 20
-#: Words a worker remembers between batches, to bound its memory.
-REMEMBERED = 600_000
+#: Words a worker remembers at most before it forgets those that it hasn't met for as long.
+REMEMBERED = 500_000
 
 CODES = "codes"
 BLOCKS = "blocks"
@@ -134,14 +134,17 @@ class WordEncoder:
         self.size = self.tokenizer.get_vocab_size()
         self.kind = np.uint16 if self.size <= 1 << 16 else np.uint32
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
         cut = [(raw if b"<|" in raw else raw.lower()).split() for raw in map(str.encode, texts)]
         wanted = set().union(*cut)
         if len(self.known) + len(wanted) > REMEMBERED:
-            self.known.clear()
-        new = [word for word in wanted if word not in self.known]
+            self.known, self.older = {}, self.known
+        missing = [word for word in wanted if word not in self.known]
+        self.known.update((word, self.older[word]) for word in missing if word in self.older)
+        new = [word for word in missing if word not in self.older]
         found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
         self.known.update((word, np.array(x.ids, self.kind).tobytes()) for word, x in zip(new, found, strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
