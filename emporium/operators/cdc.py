@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.json import allow_repeated_keys, json_object, typed_value
 from ..functions.time import parse_wall_time
 from ..sources.tables import spread_by_key
 
@@ -36,10 +37,10 @@ def parse_changes(db_binlog: DataFrame) -> DataFrame:
 
 def parse_messages(changes: DataFrame) -> DataFrame:
     """Parse and check each change message (no de-duplication; usable on streams)."""
-    v = changes.select(
-        "binlog_pos", "captured_at", "message", F.try_parse_json(F.col("message")).alias("v")
+    v = allow_repeated_keys(changes).select(
+        "binlog_pos", "captured_at", "message", json_object(F.col("message")).alias("v")
     )
-    is_object = F.col("message").rlike(r"^\s*\{") & F.col("v").isNotNull()
+    is_object = F.col("v").isNotNull()
     table = F.try_variant_get(F.col("v"), "$.table", "string")
     data = F.try_variant_get(F.col("v"), "$.data", "map<string,variant>")
     typ = F.try_variant_get(F.col("v"), "$.type", "string")
@@ -119,7 +120,7 @@ def rules_fit_broadcast(rules: DataFrame) -> bool:
 
 def get(data: Column, key: str, spark_type: str) -> Column:
     """Typed value of one key of a change's data; absent, null or ill-typed gives null."""
-    return F.try_variant_get(data[key], "$", spark_type)
+    return typed_value(data[key], spark_type)
 
 
 def money(data: Column, key: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import local_day_from_millis
+from ..functions.json import allow_repeated_keys, json_object
 from ..sources.tables import spread_by_key
 
 # Declared schema of one behaviour event. Leaf values are read as text so that a number
@@ -26,8 +27,6 @@ EVENT_FIELDS = (
     " `order` string, pos_id string>>,"
     " ts string"
 )
-LOG_SCHEMA = EVENT_FIELDS + ", _corrupt_record string"
-# The same event as a struct type, for reading lines from their VARIANT form.
 EVENT_TYPE = f"struct<{EVENT_FIELDS}>"
 
 KIND_START = "start"
@@ -46,20 +45,10 @@ def parse_log(raw: DataFrame) -> DataFrame:
     log_id, received_at, kind, reason, the typed event fields, and `line` kept only for
     rejects (so the multi-kilobyte payloads of good lines are not carried further).
     """
-    strict = F.from_json(F.col("line"), LOG_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = raw.select("log_id", "received_at", "line", strict.alias("strict"))
-    strict_ok = F.col("strict").isNotNull() & F.col("strict._corrupt_record").isNull()
-    # A JSON object the declared schema cannot take as a whole (say `"common": "x"` or a
-    # number among the impressions) is read field by field from its VARIANT form instead,
-    # each field that does not fit becoming null. Only those few lines are parsed again.
-    loose = F.try_parse_json(F.when(~strict_ok, F.col("line")))
-    event = F.when(strict_ok, F.col("strict").dropFields("_corrupt_record")).otherwise(
-        F.try_variant_get(loose, "$", EVENT_TYPE)
-    )
-    parsed = parsed.select(
-        "log_id", "received_at", "line", event.alias("e"),
-        # A complete JSON object starts with "{" after optional white space and parses.
-        (F.col("line").rlike(r"^\s*\{") & (strict_ok | loose.isNotNull())).alias("is_object"),
+    # Values are read one by one from the VARIANT form: one that does not fit becomes null.
+    parsed = allow_repeated_keys(raw).select("log_id", "received_at", "line", json_object(F.col("line")).alias("v")).select(
+        "log_id", "received_at", "line",
+        F.try_variant_get("v", "$", EVENT_TYPE).alias("e"), F.col("v").isNotNull().alias("is_object"),
     )
     has_common = F.col("e.common").isNotNull() & F.col("e.common.mid").isNotNull()
     reason = F.when(~F.col("is_object"), F.lit("malformed")).when(~has_common, F.lit("no_common"))

@@ -18,7 +18,8 @@ LG_CONFIG_K = 14
 
 
 def distinct_estimate(col: str, lg_k: int = LG_CONFIG_K):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+    # A sketch skips empty text, which is a value like any other here.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col).cast("string")), lg_k)).cast("double")
 
 
 def approx_daily_devices(pages: DataFrame, lg_k: int = LG_CONFIG_K) -> DataFrame:

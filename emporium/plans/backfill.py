@@ -1,8 +1,8 @@
 """Recompute the four summary tables for a range of days and replace only those days.
 
 Summaries are recomputed from the raw inputs through the batch layers (late rows count in
-full), then written with dynamic partition overwrite: only the `dt` partitions present in
-the new rows are replaced, every other day is left as it was, and a rerun after a failure
+full), then written with dynamic partition overwrite: every `dt` partition of the range is
+replaced, also by an empty one, every other day is left as it was, and a rerun after a failure
 simply rewrites the same partitions.
 """
 
@@ -40,6 +40,10 @@ def replace_days(df: DataFrame, path: str, first: _dt.date, last: _dt.date) -> N
         .partitionBy("dt")
         .parquet(path)
     )
+    filled = {r.dt for r in rows.select("dt").distinct().collect()}  # at most one row for each day
+    for day in (first + _dt.timedelta(days=i) for i in range((last - first).days + 1)):
+        if day not in filled:
+            df.where("false").drop("dt").coalesce(1).write.mode("overwrite").parquet(f"{path}/dt={day}")
 
 
 def summaries_backfill(wh: Warehouse, first_day=FIRST_DAY, last_day=LAST_DAY, serving_root: str | None = None) -> DataFrame:
@@ -49,7 +53,7 @@ def summaries_backfill(wh: Warehouse, first_day=FIRST_DAY, last_day=LAST_DAY, se
     counts = None
     for name, (summary, measure) in _sources(wh).items():
         replace_days(summary, f"{root}/{name}", first, last)
-        stored = spark.read.parquet(f"{root}/{name}").where(
+        stored = spark.read.schema(summary.schema).parquet(f"{root}/{name}").where(
             (F.col("dt") >= F.lit(first)) & (F.col("dt") <= F.lit(last))
         )
         c = stored.groupBy("dt").agg(

@@ -64,14 +64,29 @@ def _code_fingerprint() -> str:
 _FINGERPRINT = _code_fingerprint()
 
 
+def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Changes with the folder and with the name, size or time of any file in it."""
+    fs, p = _hadoop_fs(spark, source_dir)
+    found = []
+    if fs.exists(p):
+        files = fs.listFiles(fs.resolvePath(p), True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join([str(fs.makeQualified(p)), *sorted(found)]).encode()).hexdigest()[:12]
+
+
 class Warehouse:
-    """Raw inputs under `source_dir` plus the derived layers under `root`."""
+    """Raw inputs under `source_dir` plus the derived layers under `root`.
+
+    Without a root, layers belong to the input files as they are now: changed inputs get new layers.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         if root is None:
-            key = hashlib.sha1(os.path.abspath(self.source_dir).encode()).hexdigest()[:12]
+            key = input_fingerprint(spark, self.source_dir)
             root = f"{checkpoint_root(spark)}/warehouse/{key}-{_FINGERPRINT}"
         self.root = root.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
