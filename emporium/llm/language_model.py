@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from .scratch import small_batches, stored
 
 #: Classes: the end, frequent words, and endings.
-WORD_CLASSES, ENDINGS = 255, 512
+WORD_CLASSES, ENDINGS = 255, 256
 CLASSES = 1 + WORD_CLASSES + ENDINGS
-DIMENSIONS, NOISE, STEP_TOKENS, RATE, ROUNDS = 16, 64, 1024, 0.1, 3
+DIMENSIONS, NOISE, STEP_TOKENS, RATE, ROUNDS = 16, 64, 2048, 0.1, 3
 #: Words whose counts every task holds; the counts of all others come by a join.
 COUNTS_HELD = 1 << 18
 WORDS_HELD = 1_000_000
