@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clickstream, keywords, orders, reports, sketches, stats
+from ..operators import clickstream, keywords, orders, reports, retention, sketches, stats
 from ..sources.warehouse import Warehouse
 from . import layers
 
@@ -109,6 +109,10 @@ def payment_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- summaries
 
+def device_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.device_retention(layers.log_events(warehouse(spark, source_dir)))
+
+
 def visitor_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.visitor_stats(warehouse(spark, source_dir)).select(*stats.VISITOR_COLUMNS)
 
