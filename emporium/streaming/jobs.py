@@ -119,9 +119,19 @@ def read_output_stream(spark: SparkSession, paths: "StreamPaths", name: str) ->
     return read_stream(spark, folder, output_schema(spark, folder))
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Raw arriving files, one per micro-batch, so batches follow arrival order."""
-    return read_stream(spark, folder, schema, max_files=1)
+def read_arrivals(spark: SparkSession, source: str | DataFrame, schema, max_files: int | None = None) -> DataFrame:
+    """Raw arriving rows: a folder of files, or a stream with the same columns, such as a topic."""
+    return read_stream(spark, source, schema, max_files) if isinstance(source, str) else source
+
+
+def each_once(rows: DataFrame, keys: list[str], repeats_within: str) -> DataFrame:
+    """The stream without rows that it has seen before, within this time.
+
+    The time counts from when the stream reads a row, not from the row's own clock: a row is
+    never too late, however old it is when it arrives.
+    """
+    seen = rows.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", repeats_within)
+    return seen.dropDuplicatesWithinWatermark(keys).drop("seen_at")
 
 
 def read_output(spark: SparkSession, paths: StreamPaths, name: str) -> DataFrame:
@@ -130,27 +140,25 @@ def read_output(spark: SparkSession, paths: StreamPaths, name: str) -> DataFrame
 
 # ---------------------------------------------------------------- behaviour log
 
-def run_raw_log_archive(spark, app_log_dir: str, paths: StreamPaths, trigger: str = AVAILABLE_NOW,
-                        dedup_delay: str = "1 hour"):
+def run_raw_log_archive(spark, app_log: str | DataFrame, paths: StreamPaths, trigger: str = AVAILABLE_NOW,
+                        repeats_within: str = "2 days", max_files: int | None = None):
     """Archive arriving lines verbatim as text by arrival day, and forward them."""
-    src = read_arrivals(spark, app_log_dir, APP_LOG_SCHEMA)
-    rows = (
-        src.withWatermark("received_at", dedup_delay)
-        .dropDuplicates(["log_id", "received_at"])
-        .select("log_id", local_day(F.col("received_at")).alias("ingest_date"), "line")
+    src = read_arrivals(spark, app_log, APP_LOG_SCHEMA, max_files)
+    rows = each_once(src, ["log_id", "received_at"], repeats_within).select(
+        "log_id", local_day(F.col("received_at")).alias("ingest_date"), "line"
     )
     q1 = _file_sink(rows.select("ingest_date", "line"), paths, "raw_log_archive", trigger, ["ingest_date"], "text")
     q2 = _file_sink(rows, paths, "raw_log_forward", trigger, ["ingest_date"])
     return _finish([q1, q2], trigger)
 
 
-def run_log_split(spark, app_log_dir: str, paths: StreamPaths, trigger: str = AVAILABLE_NOW,
-                  dedup_delay: str = "1 hour"):
+def run_log_split(spark, app_log: str | DataFrame, paths: StreamPaths, trigger: str = AVAILABLE_NOW,
+                  repeats_within: str = "2 days", max_files: int | None = None):
     """Parse, de-duplicate, repair the new flag in arrival order and write the event layer
     (kind start, page or reject on every row), then the impression layer from it."""
-    src = read_arrivals(spark, app_log_dir, APP_LOG_SCHEMA)
+    src = read_arrivals(spark, app_log, APP_LOG_SCHEMA, max_files)
     parsed = clickstream.parse_log(src).withColumn("displays_json", F.to_json("displays")).drop("displays")
-    distinct = parsed.withWatermark("received_at", dedup_delay).dropDuplicates(["log_id", "received_at"])
+    distinct = each_once(parsed, ["log_id", "received_at"], repeats_within)
     good = distinct.where(F.col("kind") != clickstream.KIND_REJECT)
     rejects = distinct.where(F.col("kind") == clickstream.KIND_REJECT)
     repaired = good.groupBy("mid").applyInPandasWithState(
@@ -235,14 +243,14 @@ def run_bounces(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, timeout
 
 # ---------------------------------------------------------------- change log
 
-def change_stream(spark, binlog_dir: str, dedup_delay: str = "1 hour") -> DataFrame:
+def change_stream(spark, binlog: str | DataFrame, repeats_within: str = "2 days", max_files: int | None = None) -> DataFrame:
     """Arriving changes parsed and checked, each binlog position once."""
-    src = read_arrivals(spark, binlog_dir, DB_BINLOG_SCHEMA)
-    distinct = src.withWatermark("captured_at", dedup_delay).dropDuplicates(["binlog_pos", "captured_at"])
-    return cdc.parse_messages(distinct)
+    src = read_arrivals(spark, binlog, DB_BINLOG_SCHEMA, max_files)
+    return cdc.parse_messages(each_once(src, ["binlog_pos", "captured_at"], repeats_within))
 
 
-def run_cdc_routing(spark, binlog_dir: str, rules_path: str, paths: StreamPaths, trigger: str = AVAILABLE_NOW):
+def run_cdc_routing(spark, binlog: str | DataFrame, rules_path: str, paths: StreamPaths, trigger: str = AVAILABLE_NOW,
+                    repeats_within: str = "2 days", max_files: int | None = None):
     """Route clean changes with the rules current at each micro-batch.
 
     Each batch re-reads the routing table (so rule edits apply from the next batch without
@@ -252,7 +260,7 @@ def run_cdc_routing(spark, binlog_dir: str, rules_path: str, paths: StreamPaths,
     """
     if spark.read.parquet(rules_path).limit(1).count() == 0:
         raise ValueError(f"routing rules at {rules_path} are empty")
-    clean = cdc.clean_changes(change_stream(spark, binlog_dir))
+    clean = cdc.clean_changes(change_stream(spark, binlog, repeats_within, max_files))
 
     def route_batch(batch: DataFrame, batch_id: int) -> None:
         routed_dir = f"{paths.out('routed')}/batch_id={batch_id}"

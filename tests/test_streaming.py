@@ -45,6 +45,32 @@ def test_log_split_follows_arrival_and_survives_restart(spark):
     assert got == {1: "1", 2: "0", 3: "0", 4: "0"}
 
 
+def test_lines_that_arrive_hours_late_are_kept(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, paths = f"{root}/in", jobs.StreamPaths(f"{root}/out")
+    t0 = dt.datetime(2024, 3, 6, 12)
+    late = t0 - dt.timedelta(hours=3)
+    arrive(spark, src, [(1, t0, page("a", DAY1))])
+    arrive(spark, src, [(2, t0 + dt.timedelta(hours=1), page("b", DAY1))])
+    for job in (jobs.run_raw_log_archive, jobs.run_log_split):
+        job(spark, src, paths, max_files=1)
+    # both jobs start again; the late line comes twice, and line 1 once more
+    arrive(spark, src, [(3, late, page("c", DAY1)), (1, t0, page("a", DAY1))])
+    arrive(spark, src, [(3, late, page("c", DAY1))])
+    for job in (jobs.run_raw_log_archive, jobs.run_log_split):
+        job(spark, src, paths, max_files=1)
+    for name in ("raw_log_forward", "log_events"):
+        assert sorted(r["log_id"] for r in jobs.read_output(spark, paths, name).collect()) == [1, 2, 3]
+
+
+def test_jobs_take_a_stream_in_place_of_a_folder(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, paths = f"{root}/in", jobs.StreamPaths(f"{root}/out")
+    arrive(spark, src, [(1, dt.datetime(2024, 3, 6, 12), page("a", DAY1))])
+    jobs.run_log_split(spark, jobs.read_stream(spark, src, jobs.APP_LOG_SCHEMA), paths)
+    assert [r["log_id"] for r in jobs.read_output(spark, paths, "log_events").collect()] == [1]
+
+
 def test_bounce_stream_equals_definition(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     src, paths = f"{root}/in", jobs.StreamPaths(f"{root}/out")
