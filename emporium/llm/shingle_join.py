@@ -20,6 +20,7 @@ take part only in the class of their text. Sets are compared by 64-bit hashes of
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,42 +38,70 @@ FACTORS = np.array([pow(0x9E3779B97F4A7C15, 2 * i + 1, 1 << 64) for i in range(3
 FREQUENT = 3
 #: Frequent shingles that tasks hold at most: those with more than this part of all occurrences.
 FREQUENT_HELD = 1 << 20
-WORDS_HELD = 1_000_000
 
+#: Texts are hashed in parts of about this many bytes.
+PART_BYTES = 1 << 16
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
+IN_WORD = np.array([not SPACE.match(bytes([b])) for b in range(256)])
+BYTE_VALUES = np.array([xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+BASE = 0xD6E8FEB86659FD93
+INVERSE = pow(BASE, -1, 1 << 64)
 
-class WordHashes(dict):
-    """Remembers the hashes of words."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > WORDS_HELD:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64)
 
 
-def shingle_set(text: str | None, width: int, known: WordHashes) -> np.ndarray:
-    """The distinct shingles of a text as sorted integers. A-Z count as lower case."""
-    words = text.encode().lower().split() if text else []
-    if not words:
+#: For parts that end with a word of ordinary length.
+POWERS, INVERSES = (_powers(base, PART_BYTES + 1024) for base in (BASE, INVERSE))
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """The hashes of a text's words, in order. A-Z count as lower case.
+
+    A word's hash is a polynomial of its bytes, taken from running sums over a part of the text.
+    """
+    raw, found, at = text.encode().lower(), [], 0
+    while at < len(raw):
+        space = SPACE.search(raw, at + PART_BYTES)
+        part = np.frombuffer(raw, np.uint8, (space.start() if space else len(raw)) - at, at)
+        at += len(part)
+        edges = np.flatnonzero(np.diff(IN_WORD[part], prepend=False, append=False))
+        begins, ends = edges[::2], edges[1::2]
+        known = len(part) <= len(POWERS)
+        powers, inverses = (POWERS, INVERSES) if known else (_powers(BASE, len(part)), _powers(INVERSE, len(part)))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[part] * powers[: len(part)], out=sums[1:])
+        hashes = (sums[ends] - sums[begins]) * inverses[begins]
+        found.append((hashes ^ (hashes >> np.uint64(32))) * FACTORS[-2])
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
+def shingle_set(text: str | None, width: int) -> np.ndarray:
+    """The distinct shingles of a text as sorted integers."""
+    hashes = word_hashes(text or "")
+    if not len(hashes):
         return np.zeros(0, np.int64)
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    size = min(width, len(words))
-    count = len(words) - size + 1
+    size = min(width, len(hashes))
+    count = len(hashes) - size + 1
     mixed = np.full(count, size, np.uint64)
     for i in range(size):
         mixed += hashes[i : i + count] * FACTORS[i]
     mixed ^= mixed >> np.uint64(31)
     mixed *= FACTORS[-1]
-    return np.unique((mixed ^ (mixed >> np.uint64(29))).view(np.int64))
+    shingles = (mixed ^ (mixed >> np.uint64(29))).view(np.int64)
+    shingles.sort()
+    return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
 def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles in many documents, sorted, and the logarithm of their counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in small_batches(batches, 16_000_000):
-            sets = [shingle_set(text, width, known) for text in batch.column("text").to_pylist()]
+            sets = [shingle_set(text, width) for text in batch.column("text").to_pylist()]
             shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
             often = counts >= FREQUENT
             yield pa.RecordBatch.from_arrays([pa.array(shingles[often]), pa.array(counts[often])], ["shingle", "n"])
@@ -89,11 +118,10 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     frequent, level = _frequent(docs, width)
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in small_batches(batches):
             sizes, sums, squares, prefixes = [], [], [], []
             for text in batch.column("text").to_pylist():
-                shingles = shingle_set(text, width, known)
+                shingles = shingle_set(text, width)
                 order = np.zeros(len(shingles), np.int8)
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
@@ -115,9 +143,8 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     """Rows (node, shingles)."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in small_batches(batches):
-            sets = [shingle_set(text, width, known) for text in batch.column("text").to_pylist()]
+            sets = [shingle_set(text, width) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
     return docs.select("doc_id", "text").mapInArrow(make, "node long, shingles array<long>")
