@@ -2,9 +2,13 @@
 
 A text is cut after every sentence and clause mark. From each cut a run begins: the next few
 sentences, and as many more as it takes to reach a number of words, so that chance repeats of
-short phrases don't count; fewer sentences are enough if they are long. Runs are hashed and counted over all documents. In all places but the
-first, in order of document id and place, the sentences of a repeated run are removed; a passage
-therefore stays once, and equal passages are found wherever they stand in a line.
+short phrases don't count; fewer sentences are enough if they are long. Runs are hashed and counted over
+all documents. In all places but the first, in order of document id and place, the sentences of a
+repeated run are removed; a passage therefore stays once, and equal passages are found wherever
+they stand in a line.
+
+What moves between tasks is one row of two numbers for each different run of a text. Repeats within
+a text need no join, and of the texts themselves only those that lose something are shuffled.
 
 Case and white space don't matter for equality. Null texts stay null, and a text without words
 stays as it is. Rows with equal ids count as one document, as do those without an id, which come first. No rows are
@@ -22,13 +26,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .scratch import small_batches, stored
+from .scratch import id_side, small_batches, stored
 
 #: Sentences and words that a run has at least, and the words with which fewer sentences are enough.
 SENTENCES, WORDS, MANY_WORDS = 3, 20, 50
 SENTENCE = re.compile(rb"[^.!?,;:\n]*[.!?,;:\n]+\s*|[^.!?,;:\n]+\Z")
 BASE = 0x9E3779B97F4A7C15
 NO_ID = -(1 << 63)
+#: A run with more than this part of all rows goes to all tasks in place of a shuffle; there can't be more such runs.
+HOT_RUNS = 100_000
 
 
 def runs(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,28 +58,29 @@ def runs(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _run_rows(docs: DataFrame) -> DataFrame:
-    """Rows (run, doc, place) for every run of every text."""
+    """Rows (run, doc, again) for every different run of every text: whether it stands there more than once."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [runs(text.encode())[1] for text in batch.column("text").to_pylist()]
-            sizes = [len(f) for f in found]
-            places = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
-            docs_of = batch.column("doc").take(pa.array(np.repeat(np.arange(len(found)), sizes)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), docs_of, pa.array(places)], ["run", "doc", "place"])
+            found = [np.unique(runs(text.encode())[1], return_counts=True) for text in batch.column("text").to_pylist()]
+            docs_of = batch.column("doc").take(pa.array(np.repeat(np.arange(len(found)), [len(hashes) for hashes, _ in found])))
+            hashes, counts = (np.concatenate(side) for side in zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), docs_of, pa.array(counts > 1)], ["run", "doc", "again"])
 
     texts = docs.where("text IS NOT NULL").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
-    return texts.mapInArrow(make, "run long, doc long, place int")
+    return texts.mapInArrow(make, "run long, doc long, again boolean")
 
 
-def _without(raw: bytes, repeats: dict[int, int]) -> bytes:
-    """The text without the sentences of these runs, given by place and hash."""
+def _without(raw: bytes, repeats: np.ndarray) -> bytes:
+    """The text without the sentences of these runs, and of runs that it has had before."""
     ends, hashes, last = runs(raw)
+    gone = np.isin(hashes.view(np.int64), repeats)
+    again = np.ones(len(hashes), bool)
+    again[np.unique(hashes, return_index=True)[1]] = False
+    places = np.flatnonzero(gone | again)
     drop = np.zeros(len(ends) + 1, np.int64)
-    for place, run in repeats.items():
-        if place < len(last) and int(hashes[place].view(np.int64)) == run:
-            drop[place] += 1
-            drop[last[place]] -= 1
+    np.add.at(drop, places, 1)
+    np.subtract.at(drop, last[places], 1)
     kept, broken = [], False
     begins = [0, *ends[:-1].tolist()]
     for begin, end, dropped in zip(begins, ends.tolist(), np.cumsum(drop)[:-1].tolist(), strict=True):
@@ -88,27 +95,33 @@ def _without(raw: bytes, repeats: dict[int, int]) -> bytes:
     return b"".join(kept)
 
 
+def _repeats(docs: DataFrame) -> DataFrame:
+    """Rows (_doc, _runs) for documents that lose something: the runs that an earlier document has."""
+    rows = stored(_run_rows(docs), "sentence-runs")
+    counts = rows.groupBy("run").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeated = stored(counts, "repeated-runs")
+    hot = F.broadcast(repeated.where(F.col("n") > rows.count() / HOT_RUNS).select("run", "first"))
+    others = rows.join(hot, "run", "left_anti").join(repeated.select("run", "first"), "run")
+    later = rows.join(hot, "run").unionByName(others).where("doc != first").select("doc", "run")
+    within = rows.where("again").select("doc", F.lit(None).cast("long").alias("run"))
+    return stored(later.unionAll(within).groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("run").alias("_runs")), "repeats")
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """The same rows and columns, with repeated passages left only where they come first."""
-    rows = stored(_run_rows(docs), "sentence-runs")
-    first = F.min(F.struct("doc", "place")).alias("first")
-    repeated = rows.groupBy("run").agg(first, F.count("*").alias("n")).where("n > 1").select("run", "first")
-    later = rows.join(repeated, "run").where("struct(doc, place) != first")
-    by_doc = later.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set(F.struct("place", "run")).alias("_repeats"))
-    joined = docs.join(by_doc, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("_doc"), "left").drop("_doc")
-    columns = docs.columns
-    touched = joined.where("_repeats IS NOT NULL AND text IS NOT NULL")
+    repeats, columns = _repeats(docs), docs.columns
+    same = F.coalesce("doc_id", F.lit(NO_ID)) == F.col("_doc")
+    losing = id_side(repeats.select("_doc"))
+    touched = docs.join(losing, same, "left_semi").join(repeats, same)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = [
-                _without(text.encode(), {r["place"]: r["run"] for r in repeats}).decode()
-                for text, repeats in zip(batch.column("text").to_pylist(), batch.column("_repeats").to_pylist(), strict=True)
-            ]
+            found = zip(batch.column("text").to_pylist(), batch.column("_runs"), strict=True)
+            texts = [None if text is None else _without(text.encode(), runs.values.to_numpy()).decode() for text, runs in found]
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "text", pa.array(texts, pa.string())).select(columns)
 
     cleaned = touched.mapInArrow(cut, docs.schema)
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.where("_repeats IS NULL OR text IS NULL").select(columns).unionAll(cleaned)
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return docs.join(losing, same, "left_anti").unionAll(cleaned)

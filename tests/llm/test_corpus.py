@@ -156,6 +156,26 @@ def test_repeated_passages_stay_once(docs, empty):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_go_as_an_all_pairs_search_says(spark, monkeypatch):
+    """Runs of many documents, some twice in one; with and without runs that count as hot."""
+    sentences = [" ".join(RANDOM.choices(WORDS, k=9)) + ". " for _ in range(60)]
+    texts = [sentences[0] * 8, *["".join(sentences[(at + k) % 60] for at in RANDOM.choices(range(60), k=4) for k in range(5)) for _ in range(60)]]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        parts = [part + ". " for part in text.split(". ")[:-1]]
+        gone = set()
+        for at in range(len(parts) - 2):
+            run = tuple(parts[at : at + 3])
+            if run in seen:
+                gone |= {at, at + 1, at + 2}
+            seen.add(run)
+        expected[i] = "".join(part for at, part in enumerate(parts) if at not in gone)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for most in (1, substring_dedup.HOT_RUNS):
+        monkeypatch.setattr(substring_dedup, "HOT_RUNS", most)
+        assert {r.doc_id: r.text for r in substring_dedup.remove_repeated_passages(rows).collect()} == expected
+
+
 def test_edit_distance_equals_the_table():
     def table(item, text):
         row = [0] * (len(text) + 1)
