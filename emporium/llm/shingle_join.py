@@ -11,7 +11,9 @@ works on groups in place of documents:
    components. Together, both steps find every link that can change a component.
 
 Group pairs pass by their sizes and by the places of the shared shingle; those that do are
-expanded to classes and verified on whole sets. No list is ever expanded into all its pairs.
+expanded to classes. Each class has a small histogram of its shingles, and two histograms bound
+what their sets can share: only pairs that pass this too are verified on whole sets. No list is
+ever expanded into all its pairs.
 
 Null texts and texts without words have empty sets and are linked with nothing. Texts with fewer
 words than a shingle has are one shingle. Rows with equal ids count as one document. Rows without an id
@@ -39,6 +41,9 @@ FREQUENT = 3
 #: Frequent shingles that tasks hold at most: those with more than this part of all occurrences.
 FREQUENT_HELD = 1 << 20
 
+#: Bits of a shingle that name its bin in the histogram of a set; bins count no further than this.
+BIN_BITS, BIN_MOST = 7, 127
+
 #: Texts are hashed in parts of about this many bytes.
 PART_BYTES = 1 << 16
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -96,6 +101,12 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
+def histogram(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall into each bin."""
+    bins = (shingles.view(np.uint64) >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+    return np.minimum(np.bincount(bins, minlength=1 << BIN_BITS), BIN_MOST).astype(np.int8)
+
+
 def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles in many documents, sorted, and the logarithm of their counts."""
 
@@ -114,12 +125,12 @@ def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows (doc_id, n, sum, squares, prefix): a set's size, two sums that identify it, and its rarest shingles."""
+    """Rows (doc_id, n, sum, squares, prefix, bins): a set's size, two sums that identify it, its rarest shingles and its histogram."""
     frequent, level = _frequent(docs, width)
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sizes, sums, squares, prefixes = [], [], [], []
+            sizes, sums, squares, prefixes, bins = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(text, width)
                 order = np.zeros(len(shingles), np.int8)
@@ -131,12 +142,12 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sums.append(shingles.sum())
                 squares.append((shingles * shingles).sum())
                 prefixes.append(shingles[np.lexsort((shingles, order))[:keep]])
+                bins.append(histogram(shingles))
             columns = [pa.array(x, pa.int64()) for x in (sizes, sums, squares)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *columns, pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n", "sum", "squares", "prefix"]
-            )
+            lists = [pa.array(prefixes, pa.list_(pa.int64())), pa.array(bins, pa.list_(pa.int8()))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, *lists], ["doc_id", "n", "sum", "squares", "prefix", "bins"])
 
-    return docs.select("doc_id", "text").mapInArrow(make, "doc_id long, n long, sum long, squares long, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(make, "doc_id long, n long, sum long, squares long, prefix array<long>, bins array<tinyint>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -159,9 +170,18 @@ def _can_link(percent: int) -> Column:
     )
 
 
-def _links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (u, v) of documents whose sets are similar enough."""
-    pairs = stored(pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where("u != v").distinct(), "pairs")
+def _surplus(a: str, b: str) -> Column:
+    """How many shingles of one set at least are not in the other, by their histograms."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.greatest(x - y, F.lit(0))), F.lit(0), lambda total, x: total + x)
+
+
+def _links(docs: DataFrame, pairs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs (u, v) of documents whose sets are similar enough; classes have each document's size and histogram."""
+    pairs = pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where("u != v").distinct()
+    for c in ("u", "v"):
+        pairs = pairs.join(classes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("bins").alias(f"bins_{c}")), c)
+    most = F.least(F.col("n_u") - _surplus("bins_u", "bins_v"), F.col("n_v") - _surplus("bins_v", "bins_u"))
+    pairs = stored(pairs.where((100 + percent) * most >= percent * (F.col("n_u") + F.col("n_v"))).select("u", "v"), "pairs")
     nodes = stored(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "paired")
     sets = stored(_sets(docs.join(id_side(nodes), "doc_id", "left_semi"), width), "shingle-sets")
     sides = [sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("u", "v")]
@@ -180,9 +200,9 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Da
     least = rows.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
     classes = stored(
         least.where("node IS NOT NULL")
-        .join(rows.select(*same, "prefix", F.col("doc_id").alias("node")), [*same, "node"])
+        .join(rows.select(*same, "prefix", "bins", F.col("doc_id").alias("node")), [*same, "node"])
         .dropDuplicates([*same, "node"])
-        .select("node", "n", "prefix", F.xxhash64("prefix").alias("prefix_key")),
+        .select("node", "n", "prefix", "bins", F.xxhash64("prefix").alias("prefix_key")),
         "shingle-classes",
     )
 
@@ -202,7 +222,7 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Da
         .select("a.group", F.col("b.group").alias("v")).distinct()
     )
     within = members.select(F.col("node").alias("u"), F.col("group").alias("v"))
-    first = stored(_links(docs, near.join(members, "group").select(F.col("node").alias("u"), "v").unionAll(within), width, percent), "links")
+    first = stored(_links(docs, near.join(members, "group").select(F.col("node").alias("u"), "v").unionAll(within), classes, width, percent), "links")
 
     # From here on a group is what one component has of it.
     placed = members.join(components(first), "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -218,7 +238,7 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Da
         .select(F.col("a.part").alias("part"), F.col("b.part").alias("other")).distinct()
     )
     others = members.select(F.col("part").alias("other"), F.col("node").alias("v"))
-    rest = _links(docs, far.join(members, "part").join(others, "other").select(F.col("node").alias("u"), "v"), width, percent)
+    rest = _links(docs, far.join(members, "part").join(others, "other").select(F.col("node").alias("u"), "v"), classes, width, percent)
 
     final = components(first.unionAll(rest))
     roots = stored(least.join(final, "node", "left").select(*same, F.coalesce("root", "node").alias("component_id")), "shingle-components")

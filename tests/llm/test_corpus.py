@@ -147,6 +147,16 @@ def test_near_duplicates_equal_all_pairs(spark, docs, empty, width, percent):
     assert shingle_join.near_duplicates(empty).count() == 0
 
 
+def test_histograms_never_hide_a_shared_shingle():
+    """Also where a bin has more shingles than it counts."""
+    numbers = np.random.default_rng(3)
+    for size in (0, 5, 900, 60_000):
+        a, b, both = (numbers.integers(-(1 << 63), (1 << 63) - 1, size) for _ in range(3))
+        a, b = np.union1d(a[: size // 9], both), np.union1d(b, both)
+        bins = [shingle_join.histogram(x).astype(int) for x in (a, b)]
+        assert len(np.intersect1d(a, b)) <= min(len(a) - np.maximum(bins[0] - bins[1], 0).sum(), len(b) - np.maximum(bins[1] - bins[0], 0).sum())
+
+
 def test_repeated_passages_stay_once(docs, empty):
     rows = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(docs).collect() if r.doc_id != 20}
     assert PASSAGE in rows[10].text and "p30" not in rows[11].text
