@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Dimensions with at most this many rows are shipped to every task; larger ones are joined
 # by shuffle (where adaptive execution may still pick a broadcast from measured sizes).
@@ -54,7 +55,8 @@ def apply_changes(
     For each key, a change's present payload keys set their columns (JSON null sets
     null), absent columns keep their value, the last write by binlog_pos wins, a delete
     removes the key and a later insert or update starts it again from all-null columns.
-    Plain snapshot rows act as writes that precede every change.
+    Plain snapshot rows act as writes that precede every change. The key is text where the
+    snapshot's is, and a bigint otherwise.
 
     Written as one grouped aggregation of `max(struct(seq, value))` per column, so it is
     idempotent (replaying a change changes nothing) and needs one shuffle by key. With
@@ -63,8 +65,9 @@ def apply_changes(
     another gives the same result as applying them all at once, in any arrival order.
     """
     m = F.col("payload_map")
+    key_type = "string" if snapshot.schema[key].dataType == StringType() else "bigint"
     change_rows = changes.select(
-        F.try_variant_get(m[key], "$", "bigint").alias(key),
+        F.try_variant_get(m[key], "$", key_type).alias(key),
         F.when(F.col("operate_type") == "delete", F.col("binlog_pos")).alias("_del"),
         F.when(F.col("operate_type") != "delete", F.col("binlog_pos")).alias("_wr"),
         *[
@@ -79,7 +82,7 @@ def apply_changes(
 
     alive = meta("_alive", F.lit(True))
     snap_rows = snapshot.select(
-        F.col(key).cast("bigint").alias(key),
+        F.col(key).cast(key_type).alias(key),
         meta("_last_delete", F.lit(None).cast("bigint")).alias("_del"),
         F.when(alive, meta("_last_write", F.lit(NEVER).cast("bigint"))).alias("_wr"),
         *[F.when(alive, meta(f"_seq_{c}", F.lit(NEVER).cast("bigint"))).alias(f"_seq_{c}") for c in columns],

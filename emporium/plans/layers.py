@@ -149,7 +149,7 @@ def _each(fn, items) -> list:
 def upsert_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
     """Apply routed dimension changes to every provisioned dimension table.
 
-    Provisioned tables hold text columns, as the dimension store does; each gets a new
+    Provisioned tables hold text columns, their keys included, as the dimension store does; each gets a new
     complete snapshot with the changes routed to it (last write per column, deletes
     remove). The tables are independent, so their jobs run side by side. Returns the
     snapshots by table name.
@@ -161,10 +161,9 @@ def upsert_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
         table, pk = row["sink_table"], row["pk"]
         cols = {c: "string" for c in dict.fromkeys(row["columns"]) if c and c != pk}
         base = wh.spark.read.parquet(wh.complete_path(f"dimensions/{table}"))
-        base = base.select(F.col(pk).cast("bigint").alias("id"), *[F.col(c) for c in cols if c in base.columns])
         snap = wh.layer(
             f"dimension_snapshots/{table}",
-            lambda: dimensions.apply_changes(base, routed_to(wh, table), cols, key="id"),
+            lambda: dimensions.apply_changes(base, routed_to(wh, table), cols, key=pk),
         )
         return table, snap
 

@@ -315,7 +315,7 @@ def read_dimension(spark, folder: str) -> DataFrame:
 
 
 def run_dim_upsert(spark, paths: StreamPaths, sink_table: str, base_snapshot: DataFrame,
-                   columns: dict[str, str], name: str, trigger: str = AVAILABLE_NOW, finalize=None):
+                   columns: dict[str, str], name: str, trigger: str = AVAILABLE_NOW, key: str = "id"):
     """Keep one dimension current from the routed stream, one complete snapshot per batch.
 
     A batch whose snapshot already exists is skipped (a replay after a restart); otherwise
@@ -332,7 +332,7 @@ def run_dim_upsert(spark, paths: StreamPaths, sink_table: str, base_snapshot: Da
         prev = latest_snapshot(spark, folder)
         snapshot = spark.read.parquet(prev) if prev else base_snapshot
         merged = dimensions.apply_changes(
-            snapshot, batch.select("binlog_pos", "operate_type", "payload_map"), columns, keep_meta=True
+            snapshot, batch.select("binlog_pos", "operate_type", "payload_map"), columns, key=key, keep_meta=True
         )
         merged.write.mode("overwrite").parquet(target)
 
@@ -500,7 +500,7 @@ def run_dimension_upserts(spark, rules_path: str, paths: StreamPaths, trigger: s
     for row in plan:
         table, pk = row["sink_table"], row["pk"]
         cols = {c: "string" for c in dict.fromkeys(row["columns"]) if c and c != pk}
-        schema = ", ".join(["id bigint"] + [f"`{c}` string" for c in cols])
+        schema = ", ".join(f"`{c}` string" for c in [pk, *cols])
         base = spark.createDataFrame([], schema)
-        started += run_dim_upsert(spark, paths, table, base, cols, f"dimensions/{table}", trigger)
+        started += run_dim_upsert(spark, paths, table, base, cols, f"dimensions/{table}", trigger, key=pk)
     return started

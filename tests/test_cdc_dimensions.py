@@ -92,6 +92,34 @@ def test_dim_provision(spark):
     assert got == {"dim_x": (["id", "a", "b"], "id"), "dim_y": ([], "k")}
 
 
+def test_dimension_upserts_by_the_rules_key(spark, tmp_path):
+    """A made-up code table keyed by text: one code changed, one deleted, one new."""
+    from emporium.plans import layers
+    from emporium.sources.warehouse import Warehouse
+    from emporium.streaming import jobs
+
+    def change(pos, op, data):
+        return pos, dt.datetime(2024, 3, 5, 1), json.dumps({"table": "base_dic", "type": op, "data": data})
+
+    changes = [
+        change(1, "insert", {"dic_code": "1201", "dic_name": "good"}), change(2, "insert", {"dic_code": "012", "dic_name": "kept"}),
+        change(3, "update", {"dic_code": "1201", "dic_name": "best"}), change(4, "insert", {"dic_code": "1202", "dic_name": "gone"}),
+        change(5, "delete", {"dic_code": "1202"}),
+    ]
+    rules = [("base_dic", op, "hbase", "dim_base_dic", "dic_code,dic_name", "dic_code", None) for op in ("insert", "update", "delete")]
+    spark.createDataFrame(changes, "binlog_pos bigint, captured_at timestamp, message string").write.parquet(f"{tmp_path}/in/db_binlog.parquet")
+    spark.createDataFrame(rules, RULES).write.parquet(f"{tmp_path}/in/routing_rules.parquet")
+    expected = {("1201", "best"), ("012", "kept")}
+    snapshot = layers.upsert_dimensions(Warehouse(spark, f"{tmp_path}/in", f"{tmp_path}/layers"))["dim_base_dic"]
+    assert {(r.dic_code, r.dic_name) for r in snapshot.collect()} == expected
+
+    paths, rules_path = jobs.StreamPaths(f"{tmp_path}/streams"), f"{tmp_path}/in/routing_rules.parquet"
+    jobs.run_cdc_routing(spark, f"{tmp_path}/in/db_binlog.parquet", rules_path, paths)
+    jobs.run_dimension_upserts(spark, rules_path, paths)
+    current = jobs.read_dimension(spark, paths.out("dimensions/dim_base_dic"))
+    assert {(r.dic_code, r.dic_name) for r in current.collect()} == expected
+
+
 def _orders(spark, rows):
     return spark.createDataFrame(rows, "id bigint, province_id bigint, user_id bigint, create_time timestamp").select(
         "id", "province_id", "user_id", F.lit("1001").alias("order_status"),
