@@ -19,7 +19,6 @@ SINK_DIMENSION = "hbase"
 ROUTED_SINK_TYPES = (SINK_FACT, SINK_DIMENSION)
 
 # Bound below which the routing table is shipped to every task instead of shuffled.
-MAX_BROADCAST_RULES = 100_000
 
 
 def parse_changes(db_binlog: DataFrame) -> DataFrame:
@@ -86,18 +85,16 @@ def keep_listed_columns(data: Column, sink_columns: Column) -> Column:
     )
 
 
-def route_changes(clean: DataFrame, rules: DataFrame, broadcast_rules: bool = True) -> DataFrame:
+def route_changes(clean: DataFrame, rules: DataFrame) -> DataFrame:
     """Match each clean change to the rule for (table, op) and project its payload.
 
-    The rule table is a small configuration table; it is broadcast so the change stream is
-    never shuffled for routing.
+    The rule table is a small configuration table, which the planner sends to all tasks, so the
+    changes aren't shuffled for routing.
     """
     r = rules.select(
         F.col("source_table"), F.col("operate_type"), "sink_type", "sink_table",
         "sink_columns", "sink_pk",
     )
-    if broadcast_rules:
-        r = F.broadcast(r)
     joined = clean.join(
         r, (clean["table"] == r["source_table"]) & (clean["op"] == r["operate_type"]), "inner"
     )
@@ -114,10 +111,6 @@ def routed_output(routed: DataFrame) -> DataFrame:
     )
 
 
-def rules_fit_broadcast(rules: DataFrame) -> bool:
-    return rules.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES
-
-
 def get(data: Column, key: str, spark_type: str) -> Column:
     """Typed value of one key of a change's data; absent, null or ill-typed gives null."""
     return typed_value(data[key], spark_type)

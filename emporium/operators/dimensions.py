@@ -1,5 +1,5 @@
 """Dimensions: provisioning from the routing rules, upserts from routed changes, the
-pre-joined product dimension, and size-checked lookups.
+pre-joined product dimension.
 """
 
 from __future__ import annotations
@@ -8,20 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Dimensions with at most this many rows are shipped to every task; larger ones are joined
-# by shuffle (where adaptive execution may still pick a broadcast from measured sizes).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when `df` has at most `limit` rows; reads at most limit + 1 rows to decide."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df, limit) else df
-
-
 def dim_provision(routing_rules: DataFrame) -> DataFrame:
     """Dimension tables to create: one row per sink_table of an hbase insert rule.
 
@@ -119,16 +105,14 @@ def product_dimension(
 ) -> DataFrame:
     """Each SKU with its price and ids, plus family, brand and category names (null on a miss).
 
-    Brands and categories are fixed-size lookups and are broadcast; product families grow
-    with the catalogue and are broadcast after a row-count check. The SKU catalogue is the
-    driving side, so no SKU is dropped.
+    The SKU catalogue is the driving side, so no SKU is dropped.
     """
     sku = dim_sku.select(
         F.col("id").alias("sku_id"), "sku_name", "price", "spu_id", "tm_id", "category3_id"
     )
-    spu = maybe_broadcast(dim_spu.select(F.col("id").alias("spu_id"), "spu_name"))
-    tm = F.broadcast(dim_trademark.select(F.col("id").alias("tm_id"), "tm_name"))
-    c3 = F.broadcast(dim_category3.select(F.col("id").alias("category3_id"), F.col("name").alias("category3_name")))
+    spu = dim_spu.select(F.col("id").alias("spu_id"), "spu_name")
+    tm = dim_trademark.select(F.col("id").alias("tm_id"), "tm_name")
+    c3 = dim_category3.select(F.col("id").alias("category3_id"), F.col("name").alias("category3_name"))
     return (
         sku.join(spu, "spu_id", "left")
         .join(tm, "tm_id", "left")

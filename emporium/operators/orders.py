@@ -61,29 +61,22 @@ def enrich_order_lines(
     dim_user: DataFrame,
     products: DataFrame,
     as_of: _dt.date = DEFAULT_AS_OF,
-    broadcast_products: bool = True,
 ) -> DataFrame:
     """Left lookups of province, user and product attributes; a miss leaves nulls.
 
-    Provinces are a fixed-size table and products one bounded catalogue, both broadcast.
-    Users grow with the business, so that lookup is a shuffle join that the planner may
-    still turn into a broadcast from measured sizes, with skewed user ids split by
-    adaptive execution.
+    The planner picks a broadcast or a shuffle for each from measured sizes; adaptive
+    execution splits skewed ids.
     """
-    prov = F.broadcast(
-        dim_province.select(
-            F.col("id").alias("p_id"), F.col("name").alias("province_name"),
-            F.col("area_code").alias("province_area_code"), F.col("iso_code").alias("province_iso_code"),
-            F.col("iso_3166_2").alias("province_3166_2_code"),
-        )
+    prov = dim_province.select(
+        F.col("id").alias("p_id"), F.col("name").alias("province_name"),
+        F.col("area_code").alias("province_area_code"), F.col("iso_code").alias("province_iso_code"),
+        F.col("iso_3166_2").alias("province_3166_2_code"),
     )
     users = dim_user.select(F.col("id").alias("u_id"), "birthday", F.col("gender").alias("user_gender"))
     prod = products.select(
         F.col("sku_id").alias("d_sku_id"), F.col("sku_name").alias("d_sku_name"), "spu_id",
         "tm_id", "category3_id", "spu_name", "tm_name", "category3_name",
     )
-    if broadcast_products:
-        prod = F.broadcast(prod)
     j = (
         pairs.join(prov, pairs["province_id"] == prov["p_id"], "left")
         .join(users, pairs["user_id"] == users["u_id"], "left")
@@ -138,10 +131,9 @@ def order_wide(
     products: DataFrame,
     as_of: _dt.date = DEFAULT_AS_OF,
     bound_ms: int = 5,
-    broadcast_products: bool = True,
 ) -> DataFrame:
     pairs = join_lines_to_orders(orders, lines, bound_ms)
-    return enrich_order_lines(pairs, dim_province, dim_user, products, as_of, broadcast_products)
+    return enrich_order_lines(pairs, dim_province, dim_user, products, as_of)
 
 
 def payment_wide(payments: DataFrame, wide: DataFrame, window_s: int = 1800) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import tokens
-from .dimensions import fits_broadcast
 
 HAN_RUN = r"^\p{IsHan}+$"
 
@@ -41,7 +40,7 @@ def segment(texts: DataFrame, words: DataFrame, max_len: int | None = None) -> D
         F.explode(F.sequence(F.lit(1), F.least(F.lit(max_len), F.col("n") - F.col("i")))).alias("l"),
         "token",
     ).withColumn("word", F.substring(F.col("token"), F.col("i") + 1, F.col("l")))
-    vocab = F.broadcast(words) if fits_broadcast(words) else words
+    vocab = words
     hits = cands.join(vocab, "word", "left_semi")
     longest = hits.groupBy("source", "id", "token_pos", "i").agg(F.max("l").alias("l"))
     per_token = longest.groupBy("source", "id", "token_pos").agg(

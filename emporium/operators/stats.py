@@ -181,14 +181,12 @@ def product_stats_core(measures: DataFrame, window: str = WINDOW) -> DataFrame:
     return agg.select(F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), *agg.columns[1:])
 
 
-def enrich_products(core: DataFrame, products: DataFrame, broadcast_products: bool = True) -> DataFrame:
+def enrich_products(core: DataFrame, products: DataFrame) -> DataFrame:
     """Add names, price and ids after aggregation: one lookup per summary row, not per event."""
     p = products.select(
         F.col("sku_id").alias("p_sku_id"), "sku_name", F.col("price").alias("sku_price"), "spu_id",
         "spu_name", "tm_id", "tm_name", "category3_id", "category3_name",
     )
-    if broadcast_products:
-        p = F.broadcast(p)
     return core.join(p, core["sku_id"] == p["p_sku_id"], "left").select(*PRODUCT_COLUMNS)
 
 

@@ -34,12 +34,9 @@ def log_events(wh: Warehouse) -> DataFrame:
     columns, so the JSON is parsed only once."""
     def build() -> DataFrame:
         parsed = log_parsed(wh)
-        first = clickstream.first_new_days(parsed)
-        # One row per device: shipped to every task when the device count allows, else a
-        # shuffle join in which adaptive execution splits the partitions of hot devices.
-        if dimensions.fits_broadcast(first):
-            first = F.broadcast(first)
-        return clickstream.repair_new_flag(parsed, first)
+        # One row per device; adaptive execution sends a small table to all tasks, and else
+        # splits the partitions of hot devices.
+        return clickstream.repair_new_flag(parsed, clickstream.first_new_days(parsed))
 
     return wh.layer("log_events", build, partition_by=["kind"])
 
@@ -108,8 +105,7 @@ def routing_rules(wh: Warehouse) -> DataFrame:
 def routed(wh: Warehouse) -> DataFrame:
     """Routed changes with their projected payload map, plus fact topics per sink_table."""
     def build() -> DataFrame:
-        rules = routing_rules(wh)
-        return cdc.route_changes(clean_changes(wh), rules, cdc.rules_fit_broadcast(rules))
+        return cdc.route_changes(clean_changes(wh), routing_rules(wh))
 
     r = wh.layer("routed", build)
     facts = r.where(F.col("sink_type") == cdc.SINK_FACT).select(
@@ -220,11 +216,9 @@ def product_dimension(wh: Warehouse) -> DataFrame:
 
 def order_wide(wh: Warehouse, as_of: _dt.date = orders.DEFAULT_AS_OF) -> DataFrame:
     def build() -> DataFrame:
-        products = product_dimension(wh)
         return orders.order_wide(
             orders_typed(wh), order_lines_typed(wh), wh.table(tables.DIM_PROVINCE),
-            wh.table(tables.DIM_USER), products, as_of,
-            broadcast_products=dimensions.fits_broadcast(products),
+            wh.table(tables.DIM_USER), product_dimension(wh), as_of,
         )
 
     name = "order_wide" if as_of == orders.DEFAULT_AS_OF else f"order_wide_{as_of:%Y%m%d}"
@@ -266,10 +260,7 @@ def product_stats(wh: Warehouse) -> DataFrame:
         measures = stats.product_measures(
             page_log(wh), display_log(wh), order_wide(wh), payment_wide(wh), product_activity(wh)
         )
-        products = product_dimension(wh)
-        return stats.enrich_products(
-            stats.product_stats_core(measures), products, dimensions.fits_broadcast(products)
-        )
+        return stats.enrich_products(stats.product_stats_core(measures), product_dimension(wh))
 
     s = _summary(wh, "product_stats", build)
     wh.write_once("_topics/dws_product_stats", lambda folder: publish_json(s.drop("dt"), folder))

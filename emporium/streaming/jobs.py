@@ -271,7 +271,7 @@ def run_cdc_routing(spark, binlog: str | DataFrame, rules_path: str, paths: Stre
             batch.write.format("noop").mode("overwrite").save()
             return
         rules = cdc.current_rules(spark.read.parquet(rules_path))
-        routed = cdc.route_changes(batch, rules, cdc.rules_fit_broadcast(rules)).persist()
+        routed = cdc.route_changes(batch, rules).persist()
         if not path_exists(spark, f"{routed_dir}/_SUCCESS"):
             routed.write.mode("overwrite").parquet(routed_dir)
         if not path_exists(spark, f"{facts_dir}/_SUCCESS"):
@@ -371,10 +371,7 @@ def run_order_wide(spark, paths: StreamPaths, dims: dict[str, DataFrame],
         .withWatermark("create_time", lateness)
         .dropDuplicatesWithinWatermark(["binlog_pos"])
     )
-    wide = orders.order_wide(
-        o, line, dims["province"], dims["user"], dims["product"], as_of,
-        broadcast_products=dimensions.fits_broadcast(dims["product"]),
-    )
+    wide = orders.order_wide(o, line, dims["province"], dims["user"], dims["product"], as_of)
     return _finish([_file_sink(wide, paths, "order_wide", trigger)], trigger)
 
 
@@ -458,7 +455,6 @@ def run_product_stats(spark, products: DataFrame, paths: StreamPaths,
     ))
     measures = stats.product_measures(pages, shown, wide, pay, activity).withWatermark("t", lateness)
     core = stats.product_stats_core(measures)
-    ship_products = dimensions.fits_broadcast(products)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table_dir = f"{paths.out('product_stats')}/batch_id={batch_id}"
@@ -468,7 +464,7 @@ def run_product_stats(spark, products: DataFrame, paths: StreamPaths,
             batch.write.format("noop").mode("overwrite").save()
             return
         enriched = (
-            stats.enrich_products(batch, products, ship_products)
+            stats.enrich_products(batch, products)
             .withColumn("ts", F.unix_millis(F.current_timestamp()))
             .withColumn("dt", local_day(F.col("stt")))
             .persist()
