@@ -8,7 +8,8 @@ works on groups in place of documents:
 2. In the list of groups of each prefix shingle, the group closest to the list's common text is
    compared with all others. Most members of large groups of copies are connected after that.
 3. What is not connected yet is compared with all groups in its lists that belong to other
-   components. Together, both steps find every link that can change a component.
+   components, and with the rest of its own group if that fell into several. Together, both steps
+   find every link that can change a component.
 
 Group pairs pass by their sizes and by the places of the shared shingle; those that do are
 expanded to classes. Each class has a small histogram of its shingles, and two histograms bound
@@ -208,7 +209,7 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Da
 
     keys = ["n", "prefix_key"]
     ids = classes.groupBy(*keys).agg(F.min("node").alias("group"))
-    members = stored(classes.join(ids, keys).select("group", "node"), "shingle-groups")
+    members = stored(classes.join(ids, keys).select("group", "n", "node"), "shingle-groups")
     lists = classes.join(members.where("group = node").select("node"), "node").select(
         F.posexplode("prefix").alias("place", "shingle"), F.col("node").alias("group"), F.col("n").cast("int").alias("n")
     )
@@ -226,9 +227,13 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Da
 
     # From here on a group is what one component has of it.
     placed = members.join(components(first), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    parts = placed.groupBy("group", "root").agg(F.min("node").alias("part"))
+    parts = stored(placed.groupBy("group", "n", "root").agg(F.min("node").alias("part")), "shingle-parts")
     members = stored(placed.join(parts, ["group", "root"]).select("part", "node"), "shingle-parts")
-    lists = stored(shared.join(parts, "group").select("shingle", "place", "n", "part", "root"), "shingle-lists")
+    # Parts of one group share their whole prefix, also where no other group has any of it: the group is one
+    # more list. Its sets differ, so they have at most n - 1 shingles in common.
+    split = parts.where((100 + percent) * (F.col("n") - 1) >= 2 * percent * F.col("n")).groupBy("group").agg(F.count("*").alias("parts")).where("parts > 1")
+    own = parts.join(split, "group").select(F.col("group").alias("shingle"), F.lit(0).alias("place"), F.col("n").cast("int").alias("n"), "part", "root")
+    lists = stored(shared.join(parts.drop("n"), "group").select("shingle", "place", "n", "part", "root").unionAll(own), "shingle-lists")
     by_root = lists.groupBy("shingle", "root").agg(F.count("*").alias("size"))
     mixed = by_root.groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
     lists = stored(lists.join(mixed.select("shingle", F.col("largest.root").alias("largest")), "shingle"), "shingle-lists")

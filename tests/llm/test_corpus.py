@@ -147,6 +147,17 @@ def test_near_duplicates_equal_all_pairs(spark, docs, empty, width, percent):
     assert shingle_join.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_link_inside_a_group(spark):
+    """The least id of three texts with equal prefixes is similar to neither of the others, which are to each other."""
+    texts = []
+    for tail in ("x y", "p q", "p r"):
+        texts += [" ".join(f"t{i}w{k}" for k in range(20)) + f" {tail}" for i in range(60)]
+    # One slice for each tail: shingles of a triple are then counted as rare, and its prefixes are often equal.
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 3), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(rows, width=3, percent=90).collect()}
+    assert found == {i: i - 60 if i >= 120 else i for i in range(180)}
+
+
 def test_histograms_never_hide_a_shared_shingle():
     """Also where a bin has more shingles than it counts."""
     numbers = np.random.default_rng(3)
