@@ -2,7 +2,7 @@
 
 The vectors of the two words before a token, each through a matrix of its place, add up to a
 context vector; its product with a class's own vector, and a bias, score the class. Frequent words are
-classes of their own. Other words, seen or not, belong to the class of their ending and have
+classes of their own, and the larger the corpus, the more there are. Other words, seen or not, belong to the class of their ending and have
 a share of it by their count. Training tells true classes from noise (noise-contrastive estimation)
 and so needs no normalisation. Tasks train side by side on their own documents; after each of a few
 rounds, every round on other documents, their parameters are averaged. Scoring normalises exactly, by
@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from .scratch import small_batches, stored
 
-#: Classes: the end, frequent words, and endings.
-WORD_CLASSES, ENDINGS = 255, 256
-CLASSES = 1 + WORD_CLASSES + ENDINGS
-DIMENSIONS, NOISE, STEP_TOKENS, RATE, ROUNDS = 16, 64, 2048, 0.1, 3
+#: Classes are the end, frequent words, and endings. Words that occur at least as often as the square root of
+#: all tokens are classes of their own, and so many in any case: they grow with the corpus as its vocabulary does.
+LEAST_WORD_CLASSES, ENDINGS = 255, 512
+DIMENSIONS, NOISE, STEP_TOKENS, RATE, ROUNDS = 16, 64, 1024, 0.1, 3
+#: Contexts whose sums a task remembers while it scores.
+SUMS_HELD = 1 << 21
 #: Words whose counts every task holds; the counts of all others come by a join.
 COUNTS_HELD = 1 << 18
 WORDS_HELD = 1_000_000
@@ -64,18 +66,18 @@ def codes(texts: list[str | None], known: WordCodes) -> tuple[np.ndarray, np.nda
 class Vocabulary:
     """The counts of frequent words, and each class's share of the training tokens."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, endings: np.ndarray, total: int, distinct: int) -> None:
-        """words: codes by falling count. endings: for each ending, tokens and distinct words beyond the word classes."""
+    def __init__(self, words: np.ndarray, counts: np.ndarray, word_classes: int, endings: np.ndarray, total: int, distinct: int) -> None:
+        """words: codes by falling count; the first word_classes are classes. endings: for each ending, tokens and distinct words beyond the word classes."""
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
-        self.total, self.distinct = total, distinct
-        own = words[words != END][:WORD_CLASSES]
-        self.class_of = np.full(len(words), -1, np.int16)
+        self.total, self.distinct, self.word_classes = total, distinct, word_classes
+        own = words[words != END][:word_classes]
+        self.class_of = np.full(len(words), -1, np.int32)
         self.class_of[np.searchsorted(self.words, own)] = 1 + np.arange(len(own))
-        size = np.zeros(CLASSES)
-        size[1 : 1 + len(own)] = counts[words != END][:WORD_CLASSES]
+        size = np.zeros(1 + word_classes + ENDINGS)
+        size[1 : 1 + word_classes] = counts[words != END][:word_classes]
         size[0] = counts[words == END].sum()
-        size[1 + WORD_CLASSES :] = endings[:, 0]
+        size[1 + word_classes :] = endings[:, 0]
         self.share = (size + 0.5) / (size + 0.5).sum()
         self.ending_total = endings[:, 0] + 0.5 * (endings[:, 1] + 1)
 
@@ -83,7 +85,7 @@ class Vocabulary:
         """Each token's class, and its count, or -1 where that isn't held."""
         place = np.minimum(np.searchsorted(self.words, tokens), max(len(self.words) - 1, 0))
         held = self.words[place] == tokens if len(self.words) else np.zeros(len(tokens), bool)
-        classes = 1 + WORD_CLASSES + tokens % ENDINGS
+        classes = 1 + self.word_classes + tokens % ENDINGS
         classes[tokens == END] = 0
         if not len(self.words):
             return classes, np.full(len(tokens), -1)
@@ -100,6 +102,17 @@ def contexts(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nda
     return one, two
 
 
+class ContextSums:
+    """Logarithms of contexts' sums. Each context has one place, which it may lose to another."""
+
+    def __init__(self) -> None:
+        self.contexts, self.sums = np.full(SUMS_HELD, -1, np.int64), np.zeros(SUMS_HELD, np.float32)
+
+    def keep(self, contexts: np.ndarray, sums: np.ndarray) -> None:
+        """Remembers these; no two may have the same place."""
+        self.contexts[contexts % SUMS_HELD], self.sums[contexts % SUMS_HELD] = contexts, sums
+
+
 class Model:
     """Class vectors, one matrix for each place before a token, and biases; for each, the sum of squared changes."""
 
@@ -107,7 +120,7 @@ class Model:
 
     def __init__(self, share: np.ndarray) -> None:
         rng = np.random.default_rng(1)
-        self.vectors = rng.normal(0, 0.1, (CLASSES, DIMENSIONS)).astype(np.float32)
+        self.vectors = rng.normal(0, 0.1, (len(share), DIMENSIONS)).astype(np.float32)
         self.places = np.stack([np.eye(DIMENSIONS, dtype=np.float32)] * 2)
         self.bias = np.log(share).astype(np.float32)
         for name in self.PARTS:
@@ -130,10 +143,11 @@ class Model:
     def train(self, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], share: np.ndarray, seed: int) -> int:
         """One pass over batches of (class, class before, class before that); returns the number of tokens."""
         rng, seen = np.random.default_rng(seed), 0
+        size = len(share)
         log_noise, steps = np.log(NOISE * share).astype(np.float32), np.cumsum(share)
 
         def gather(at: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.stack([np.bincount(at, v, CLASSES) for v in values.T], 1).astype(np.float32)
+            return np.stack([np.bincount(at, v, size) for v in values.T], 1).astype(np.float32)
 
         def certainty(x: np.ndarray) -> np.ndarray:
             return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
@@ -142,14 +156,14 @@ class Model:
             seen += len(target)
             moved = [self.vectors @ m for m in self.places]
             context = moved[0][before[0]] + moved[1][before[1]]
-            noise = np.minimum(np.searchsorted(steps, rng.random(NOISE)), CLASSES - 1)
+            noise = np.minimum(np.searchsorted(steps, rng.random(NOISE)), size - 1)
             own = self.vectors[target]
             true = 1 - certainty((context * own).sum(1) + self.bias[target] - log_noise[target])
             false = -certainty(context @ self.vectors[noise].T + self.bias[noise] - log_noise[noise])
             to_context = true[:, None] * own + false @ self.vectors[noise]
             vectors = gather(target, true[:, None] * context)
             np.add.at(vectors, noise, false.T @ context)
-            bias = np.bincount(target, true, CLASSES)
+            bias = np.bincount(target, true, size)
             np.add.at(bias, noise, false.sum(0))
             places = []
             for matrix, classes in zip(self.places, before, strict=True):
@@ -163,17 +177,25 @@ class Model:
                 getattr(self, name).__iadd__(RATE * change / np.sqrt(square))
         return seen
 
-    def log_probabilities(self, target: np.ndarray, one: np.ndarray, two: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each class's probability. totals: remembered logarithms of contexts' sums, NaN where unknown."""
+    def log_probabilities(self, target: np.ndarray, one: np.ndarray, two: np.ndarray, known: ContextSums) -> np.ndarray:
+        """The natural logarithm of each class's probability. known: remembered logarithms of contexts' sums."""
         moved = [self.vectors @ m for m in self.places]
-        context = one * CLASSES + two
-        new = np.unique(context[np.isnan(totals[context])])
+        size = len(self.bias)
+        context = one.astype(np.int64) * size + two
+        slot = context % SUMS_HELD
+        held = known.contexts[slot] == context
+        totals = known.sums[slot]
+        new = np.unique(context[~held])
+        sums = np.empty(len(new), np.float32)
         for at in range(0, len(new), STEP_TOKENS):
             part = new[at : at + STEP_TOKENS]
-            scores = (moved[0][part // CLASSES] + moved[1][part % CLASSES]) @ self.vectors.T + self.bias
+            scores = (moved[0][part // size] + moved[1][part % size]) @ self.vectors.T + self.bias
             most = scores.max(1)
-            totals[part] = most + np.log(np.exp(scores - most[:, None]).sum(1))
-        return ((moved[0][one] + moved[1][two]) * self.vectors[target]).sum(1) + self.bias[target] - totals[context]
+            sums[at : at + STEP_TOKENS] = most + np.log(np.exp(scores - most[:, None]).sum(1))
+        totals[~held] = sums[np.searchsorted(new, context[~held])]
+        last = np.unique((new % SUMS_HELD)[::-1], return_index=True)[1]
+        known.keep(new[::-1][last], sums[::-1][last])
+        return ((moved[0][one] + moved[1][two]) * self.vectors[target]).sum(1) + self.bias[target] - totals
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -198,9 +220,10 @@ def make_vocabulary(counts: DataFrame) -> Vocabulary:
         endings[row.ending] = row.n, row.words
     total, distinct = (int(x) for x in endings.sum(0))
     own = words != END
-    for word, size in [*zip(words[own][:WORD_CLASSES].tolist(), n[own][:WORD_CLASSES].tolist(), strict=True), *((END, x) for x in n[~own].tolist())]:
+    word_classes = min(int(own.sum()), max(LEAST_WORD_CLASSES, int((n[own] >= total**0.5).sum())))
+    for word, size in [*zip(words[own][:word_classes].tolist(), n[own][:word_classes].tolist(), strict=True), *((END, x) for x in n[~own].tolist())]:
         endings[word % ENDINGS] -= size, 1
-    return Vocabulary(words, n, endings, total, distinct)
+    return Vocabulary(words, n, word_classes, endings, total, distinct)
 
 
 def train_model(docs: DataFrame, vocabulary: Vocabulary) -> Model:
@@ -251,16 +274,16 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     whole = vocabulary.total + 0.5 * (vocabulary.distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, totals = WordCodes(), np.full(CLASSES * CLASSES, np.nan, np.float32)
+        known, sums = WordCodes(), ContextSums()
         row = TaskContext.get().partitionId() << 33
         for batch in small_batches(batches):
             tokens, sizes = codes(batch.column("text").to_pylist(), known)
             classes, n = vocabulary.look_up(tokens)
-            score = model.log_probabilities(classes, *contexts(classes, sizes), totals).astype(np.float64) / np.log(10)
+            score = model.log_probabilities(classes, *contexts(classes, sizes), sums).astype(np.float64) / np.log(10)
             held = n >= 0
             count = np.log10(np.where(held, n, 0) + 0.5) * held
-            ending = classes > WORD_CLASSES
-            score[ending] += count[ending] - np.log10(vocabulary.ending_total[classes[ending] - 1 - WORD_CLASSES])
+            ending = classes > vocabulary.word_classes
+            score[ending] += count[ending] - np.log10(vocabulary.ending_total[classes[ending] - 1 - vocabulary.word_classes])
             first = np.cumsum(sizes) - sizes
             missing = np.add.reduceat(~held, first)
             rest = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(missing)), pa.int32()), pa.array(tokens[~held]))

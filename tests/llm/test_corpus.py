@@ -262,6 +262,24 @@ def test_model_beats_word_counts_on_held_out_texts(spark, empty):
     assert language_model.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_word_classes_grow_with_the_corpus(spark):
+    counts = [(i * 977, n) for i, n in enumerate([40] * 600 + [1] * 3000)]
+    small, large = (language_model.make_vocabulary(spark.createDataFrame(c, "word long, n long")) for c in (counts[500:], [(w, n * 100) for w, n in counts]))
+    assert (small.word_classes, large.word_classes) == (255, 600)
+    assert len(large.share) == 1 + 600 + language_model.ENDINGS
+
+
+def test_remembered_sums_change_no_probability(monkeypatch):
+    """With far fewer places than contexts."""
+    monkeypatch.setattr(language_model, "SUMS_HELD", 7)
+    numbers = np.random.default_rng(4)
+    model, known = language_model.Model(np.full(30, 1 / 30)), language_model.ContextSums()
+    for _ in range(3):
+        one, two = numbers.integers(0, 30, (2, 50))
+        found = [np.exp(model.log_probabilities(np.full(50, c), one, two, known)) for c in range(30)]
+        assert np.allclose(sum(found), 1, atol=1e-4)
+
+
 def test_all_stages_take_odd_rows(spark, docs, tmp_path):
     spark.createDataFrame([(1, "some benchmark item that no text contains")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
