@@ -22,8 +22,8 @@ from .scratch import stored
 
 #: Path segments with a branch of their own; what lies deeper counts as one segment.
 LEVELS = 4
-#: A segment stays as it is if it has so many urls, and this share of its parent's.
-LEAST_URLS, LEAST_SHARE = 20, 0.01
+#: A segment can only stay as it is if it has so many urls, however many its parent has.
+LEAST_URLS = 20
 #: Standard errors by which a branch's share of bad pages must differ from its parent's.
 DIFFERS = 3.0
 #: Labels that the overall share of bad pages counts for in each template, and the limit.
@@ -72,8 +72,7 @@ def template_tree(shapes: DataFrame) -> DataFrame:
         rate = F.col("all_bad") / F.col("all_labelled")
         error = F.sqrt(rate * (1 - rate) / F.col("labelled"))
         differs = F.abs(F.col("bad") / F.col("labelled") - rate) > DIFFERS * error
-        frequent = (F.col("n") >= LEAST_URLS) & (F.col("n") >= LEAST_SHARE * F.col("all_n"))
-        own = (F.col("labelled") > 0) & frequent & differs
+        own = (F.col("labelled") > 0) & (F.col("n") >= LEAST_URLS) & differs
         named = branches.where(F.coalesce(own, F.lit(False))).select("template", "segment", F.col("segment").alias("name"))
         step = F.when(F.col("segment").isNull(), F.array().cast("array<string>")).otherwise(
             F.array(F.coalesce("name", F.lit(ANY)))

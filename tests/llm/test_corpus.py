@@ -247,6 +247,13 @@ def test_urls_by_rule_and_template(spark):
     assert [(found[i].host, found[i].path, found[i].rule) for i in (2001, 2002, 2003)] == [("", "", None), ("", "", None), ("site.com", "", None)]
 
 
+def test_a_bad_section_of_a_large_host_is_blocked(spark):
+    """One of 150 sections of equal size: each has less than a hundredth of the host's urls."""
+    rows = [(i, f"http://large.example/s{chr(97 + i % 150 // 26)}{chr(97 + i % 150 % 26)}/{i}", i % 150 == 7) for i in range(4500)]
+    found = url_templates.judge_urls(spark.createDataFrame(rows, "page_id long, url string, bad boolean"), []).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == set(range(7, 4500, 150))
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, empty):
     from pyspark.sql import functions as F
 
