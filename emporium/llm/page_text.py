@@ -5,6 +5,7 @@ hashed with all it holds, and the hashes are counted per host over different pag
 recurs on many of them belongs to the site's template, and its blocks go. Templates also hold parts
 that change from page to page, such as adverts; elements that say by their tag, role or class
 what they are go as well. Where a page marks its article, only the article's blocks count as text.
+Layout around an article may have a telling class too: the article in it stays, unless the page has another.
 
 Null and empty pages have an empty text. Broken markup is read as browsers do: open elements end
 with the page. Repeated pages count once for their host and each have their own row.
@@ -24,8 +25,14 @@ from pyspark.sql import functions as F
 from .scratch import small_batches, stored
 from .url_templates import host_of
 
-#: Different pages of a host on which a subtree must stand to belong to its template.
-MANY_PAGES = 10
+#: Different pages of a host on which a subtree must stand to belong to its template, and their share of all its
+#: different pages: an article that is copied to some pages of a large site is not template.
+MANY_PAGES, LEAST_SHARE = 10, 0.2
+
+#: Why an element is removed: by its class or id, or by its tag, role or a removed element around it.
+BY_NAME, BY_KIND = 1, 2
+#: What marks a block as article: an <article> within something removed by name, <main>, or <article>.
+RESCUED, MAIN, MARKED = 1, 2, 3
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -62,27 +69,27 @@ ENDS = {
 class Element:
     __slots__ = ("article", "digest", "gone", "tag")
 
-    def __init__(self, tag: str, gone: bool, article: bool) -> None:
+    def __init__(self, tag: str, gone: int, article: int) -> None:
         self.tag, self.gone, self.article = tag, gone, article
         self.digest = xxhash.xxh3_64(tag) if tag in CONTAINERS else None
 
 
 class PageParser(HTMLParser):
-    """Collects blocks (text, in the article, places of the containers around it) and the containers' hashes."""
+    """Collects blocks (text, what marks it as article, places of the containers around it) and the containers' hashes."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = []
         self.around: list[int] = []
         self.subtrees: list[int | None] = []
-        self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
         self.pieces: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         self.pieces.clear()
         if text and not (self.open and self.open[-1].gone):
-            self.blocks.append((text, bool(self.open) and self.open[-1].article, tuple(self.around)))
+            self.blocks.append((text, self.open[-1].article if self.open else 0, tuple(self.around)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -95,17 +102,16 @@ class PageParser(HTMLParser):
         if tag in VOID:
             return
         above = self.open[-1] if self.open else None
-        article = above is not None and above.article
+        article, gone = (above.article, above.gone) if above else (0, 0)
         named = dict(attrs)
-        gone = (
-            (above is not None and above.gone)
-            or tag in NOT_TEXT
-            or (tag == "header" and not article)
-            or "hidden" in named
-            or (named.get("role") or "").lower() in ROLES
-            or (tag not in ARTICLE | {"html", "body"} and any(PARTS.search(named.get(key) or "") for key in ("class", "id")))
-        )
-        self.open.append(element := Element(tag, gone, article or tag in ARTICLE))
+        if tag in ARTICLE and article in (0, MAIN):  # articles within an article are its comments
+            article = MAIN if tag == "main" else RESCUED if gone else MARKED
+            gone = 0 if gone == BY_NAME else gone
+        if tag in NOT_TEXT or (tag == "header" and not article) or "hidden" in named or (named.get("role") or "").lower() in ROLES:
+            gone = BY_KIND
+        elif not gone and tag not in ARTICLE | {"html", "body"} and any(PARTS.search(named.get(key) or "") for key in ("class", "id")):
+            gone = BY_NAME
+        self.open.append(element := Element(tag, gone, article))
         if element.digest is not None:
             self.around.append(len(self.subtrees))
             self.subtrees.append(None)
@@ -145,8 +151,9 @@ def parse(html: str) -> tuple[list[str], list[list[int]], list[int]]:
     page.close()
     page.end_block()
     page.close_from(0)
-    marked = any(article for _, article, _ in page.blocks)
-    kept = [(text, around) for text, article, around in page.blocks if article or not marked]
+    # The best mark and the next one stay: without <article>, rescued ones are as good as <main> or unmarked text.
+    least = max((article for _, article, _ in page.blocks), default=0) - 1
+    kept = [(text, around) for text, article, around in page.blocks if article >= least]
     hashes = [[page.subtrees[i] for i in around if page.subtrees[i] is not None] for _, around in kept]
     return [text for text, _ in kept], hashes, sorted({x for x in page.subtrees if x is not None})
 
@@ -169,12 +176,16 @@ def main_text(pages: DataFrame) -> DataFrame:
     rows = stored(pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html").mapInArrow(run, schema), "page-blocks")
     # A page's text can only change if a container outside the article holds some of it.
     open_text = F.exists("around", lambda hashes: F.size(hashes) > 0)
+    sizes = rows.groupBy("host").agg(F.count_distinct("page").alias("all_pages"))
     recurring = (
         rows.select("host", "page", F.explode("subtrees").alias("subtree"))
         .distinct()
         .groupBy("host", "subtree")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= MANY_PAGES)
+        .join(sizes, "host")
+        .where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
+        .select("host", "subtree")
     )
     template = (
         rows.where(open_text)

@@ -235,6 +235,26 @@ def test_pages_lose_their_template(spark):
     assert found == {i: f"Title\nBody & {i} text two lines\nNext" for i in range(12)} | {90: "", 91: "", 92: "A\nB c"}
 
 
+def test_articles_in_named_layout_stay():
+    def text(html):
+        return page_text.parse(html)[0]
+
+    for tag in ("main", "article"):
+        assert text(f"<div class='content-sidebar-wrap'><{tag}><p>Body</p><div class='comments'>me too</div></{tag}></div>") == ["Body"]
+    assert text("<article><p>Body</p><div class='comments'><article>me too</article></div></article>") == ["Body"]
+    assert text("<main><div class='with sidebar'><article>Body</article></div></main>") == ["Body"]
+    assert text("<article>Body</article><div class='comments'><article>me too</article></div>") == ["Body"]
+    assert text("<div>Body</div><div class='related'><article>More</article></div>") == ["Body", "More"]
+    assert text("<nav><article>Menu</article></nav><p>Body") == ["Body"]
+
+
+def test_an_article_on_some_pages_of_a_large_site_stays(spark):
+    page = "<div>Site name</div><div>{}</div><p>Page {}"
+    rows = [(i, f"http://a.example/{i}", page.format("Copied article" if i < 10 else f"Article {i}", i)) for i in range(100)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{'Copied article' if i < 10 else f'Article {i}'}\nPage {i}" for i in range(100)}
+
+
 def test_urls_by_rule_and_template(spark):
     rows = [(i, f"http://H.Example.org/bad/{i}", True if i % 2 else None) for i in range(200)]
     rows += [(1000 + i, f"http://h.example.org/good/{i}?q", False if i % 2 else None) for i in range(200)]
