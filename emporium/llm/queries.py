@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_model, page_text, sentence_pieces, shingle_join, substring_dedup, text_quality, token_counts, token_files, url_templates
+from . import decontamination, language_model, page_text, sentence_pieces, shingle_join, source_mix, substring_dedup, text_quality, token_counts, token_files, url_templates
 from .scratch import new_folder
 
 #: Hosts and path starts with a fixed verdict.
@@ -85,3 +85,14 @@ def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's probability by the language model; a fifth of the documents, picked by the id's checksum, is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return language_model.score_texts(_table(spark, source_dir, "documents"), held_out)
+
+
+def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document a training mix takes, and where in the training.
+
+    The mix has half as many words again as there are. Sources weigh 3, 1 and 2 in turn; the first kind is
+    used more in the beginning, the last kind more towards the end.
+    """
+    docs = _table(spark, source_dir, "documents")
+    schedules = source_mix.repeated_schedules(docs, [[4, 2], [1], [1, 3]])
+    return source_mix.mix_sources(docs, schedules, share=1.5, most=2)
