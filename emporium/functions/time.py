@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # Offset of the business zone from UTC, and the text form used when parsing wall times.
 BUSINESS_OFFSET_MS = 8 * 3600 * 1000
 BUSINESS_OFFSET_TEXT = "+08:00"
+BUSINESS_ZONE = _dt.timezone(_dt.timedelta(milliseconds=BUSINESS_OFFSET_MS))
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 

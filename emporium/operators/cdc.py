@@ -18,8 +18,6 @@ SINK_FACT = "kafka"
 SINK_DIMENSION = "hbase"
 ROUTED_SINK_TYPES = (SINK_FACT, SINK_DIMENSION)
 
-# Bound below which the routing table is shipped to every task instead of shuffled.
-
 
 def parse_changes(db_binlog: DataFrame) -> DataFrame:
     """One row per distinct binlog_pos: table, type, normalised op, data and the first failed check.
@@ -43,9 +41,10 @@ def parse_messages(changes: DataFrame) -> DataFrame:
     table = F.try_variant_get(F.col("v"), "$.table", "string")
     data = F.try_variant_get(F.col("v"), "$.data", "map<string,variant>")
     typ = F.try_variant_get(F.col("v"), "$.type", "string")
+    ts = typed_value(F.try_variant_get(F.col("v"), "$.ts", "variant"), "bigint")
     step = v.select(
         "binlog_pos", "captured_at", "message", is_object.alias("is_object"),
-        table.alias("table"), typ.alias("type"), data.alias("data"),
+        table.alias("table"), typ.alias("type"), ts.alias("ts"), data.alias("data"),
     )
     reason = (
         F.when(~F.col("is_object"), F.lit("malformed"))
@@ -55,13 +54,13 @@ def parse_messages(changes: DataFrame) -> DataFrame:
     op = F.when(F.col("type") == "bootstrap-insert", F.lit("insert")).otherwise(F.col("type"))
     return step.select(
         "binlog_pos", "captured_at", "message", reason.alias("reason"),
-        "table", "type", op.alias("op"), "data",
+        "table", "type", op.alias("op"), "ts", "data",
     )
 
 
 def clean_changes(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(
-        "binlog_pos", "captured_at", "table", "op", "data"
+        "binlog_pos", "captured_at", "table", "op", "ts", "data"
     )
 
 
@@ -99,7 +98,7 @@ def route_changes(clean: DataFrame, rules: DataFrame) -> DataFrame:
         r, (clean["table"] == r["source_table"]) & (clean["op"] == r["operate_type"]), "inner"
     )
     return joined.select(
-        "binlog_pos", "captured_at", "source_table", "operate_type", "sink_type", "sink_table",
+        "binlog_pos", "captured_at", "ts", "source_table", "operate_type", "sink_type", "sink_table",
         "sink_pk", keep_listed_columns(F.col("data"), F.col("sink_columns")).alias("payload_map"),
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import local_day
-from ..operators import cdc, clickstream, dimensions, keywords, orders, stats
+from ..operators import cdc, clickstream, dimensions, history, keywords, orders, stats
 from ..sources import tables
 from ..sources.sinks import publish_json, write_text_archive
 from ..sources.warehouse import Warehouse
@@ -87,7 +87,7 @@ def changes(wh: Warehouse) -> DataFrame:
         p = cdc.parse_changes(wh.table(tables.DB_BINLOG))
         return p.withColumn("message", F.when(F.col("reason").isNotNull(), F.col("message")))
 
-    return wh.layer("changes", build)
+    return wh.layer("changes", build, partition_by=["table"], rebalance=True)
 
 
 def clean_changes(wh: Warehouse) -> DataFrame:
@@ -107,7 +107,7 @@ def routed(wh: Warehouse) -> DataFrame:
     def build() -> DataFrame:
         return cdc.route_changes(clean_changes(wh), routing_rules(wh))
 
-    r = wh.layer("routed", build)
+    r = wh.layer("routed", build, partition_by=["sink_table"], rebalance=True)
     facts = r.where(F.col("sink_type") == cdc.SINK_FACT).select(
         "sink_table", F.to_json("payload_map").alias("value")
     )
@@ -179,6 +179,11 @@ def dim_user_current(wh: Warehouse) -> DataFrame:
     )
 
 
+def dim_user_history(wh: Warehouse) -> DataFrame:
+    changes = routed(wh).where(F.col("sink_table") == "dim_user_info")
+    return wh.layer("dim_user_history", lambda: history.user_history(wh.table(tables.DIM_USER), changes))
+
+
 def dim_sku_current(wh: Warehouse) -> DataFrame:
     return wh.layer(
         "dim_sku_current",
@@ -244,7 +249,7 @@ def _summary(wh: Warehouse, name: str, build) -> DataFrame:
         lambda: build()
         .withColumn("ts", F.unix_millis(F.current_timestamp()))
         .withColumn("dt", local_day(F.col("stt"))),
-        partition_by=["dt"],
+        partition_by=["dt"], rebalance=True,
     )
 
 

@@ -8,10 +8,12 @@ Layers are built on first use under the warehouse root (in the folder named by
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.time import BUSINESS_ZONE
 from ..operators import clickstream, keywords, orders, reports, retention, sketches, stats
 from ..sources.warehouse import Warehouse
 from . import layers
@@ -79,6 +81,10 @@ def dim_user_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.dim_user_current(warehouse(spark, source_dir))
 
 
+def dim_user_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return layers.dim_user_history(warehouse(spark, source_dir))
+
+
 def dim_sku_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.dim_sku_current(warehouse(spark, source_dir))
 
@@ -236,3 +242,17 @@ def keyword_tokens_dictionary(spark: SparkSession, source_dir: str) -> DataFrame
 
     wh = warehouse(spark, source_dir)
     return segmentation.segment_keywords(layers.page_log(wh), wh.table(tables.DIM_SPU))
+
+
+# ---------------------------------------------------------------- incremental runs
+
+DEFAULT_SINCE = _dt.datetime(2024, 3, 10, tzinfo=BUSINESS_ZONE)
+
+
+def summaries_incremental(spark: SparkSession, source_dir: str, since: _dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """The stored summaries after a run over the input that arrived before `since`, and after a run over the rest."""
+    from . import incremental
+
+    root = warehouse(spark, source_dir).scratch(f"incremental-{uuid.uuid4().hex}")
+    before = incremental.take_in(spark, source_dir, root, until=since)
+    return incremental.compare_stores(before, incremental.take_in(spark, source_dir, root))

@@ -14,6 +14,10 @@ DIM_CATEGORY3 = "dim_category3"
 DIM_SPU = "dim_spu"
 DIM_SKU = "dim_sku"
 DIM_USER = "dim_user"
+WORD_DICT = "word_dict"
+
+DIMENSIONS = (DIM_PROVINCE, DIM_TRADEMARK, DIM_CATEGORY3, DIM_SPU, DIM_SKU, DIM_USER)
+WAREHOUSE_TABLES = (APP_LOG, DB_BINLOG, ROUTING_RULES, *DIMENSIONS, WORD_DICT)
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import time
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,13 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def _code_fingerprint() -> str:
-    """Hash of the library source, so layers written by other code versions are not reused."""
+    """Hash of the source of all modules that layers are built with, so that those of other versions are not reused."""
     here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     h = hashlib.sha1()
-    for folder, _dirs, files in sorted(os.walk(here)):
-        for name in sorted(files):
-            if name.endswith(".py") or name.endswith(".sql"):
-                with open(os.path.join(folder, name), "rb") as fh:
+    for package in ("functions", "operators", "plans", "sources"):
+        for name in sorted(os.listdir(os.path.join(here, package))):
+            if name.endswith(".py"):
+                with open(os.path.join(here, package, name), "rb") as fh:
                     h.update(name.encode())
                     h.update(fh.read())
     return h.hexdigest()[:12]
@@ -64,15 +66,37 @@ def _code_fingerprint() -> str:
 _FINGERPRINT = _code_fingerprint()
 
 
-def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Changes with the folder and with the name, size or time of any file in it."""
+class FileInfo(NamedTuple):
+    name: str
+    is_folder: bool
+    size: int
+    changed: int
+
+
+def file_list(spark: SparkSession, path: str) -> list[FileInfo]:
+    """The files and folders in a folder, or the file itself, asked for in one call however many there are."""
+    fs, p = _hadoop_fs(spark, path)
+    iterators = spark.sparkContext._jvm.org.apache.hadoop.util.functional.RemoteIterators
+    listed = iterators.toList(fs.listStatusIterator(fs.resolvePath(p))).toString()
+    form = r"path=(\S+); isDirectory=(true|false);(?: length=(\d+);.*?)? modification_time=(\d+)"
+    return [
+        FileInfo(path.rsplit("/", 1)[-1], folder == "true", int(size or 0), int(changed))
+        for path, folder, size, changed in re.findall(form, listed)
+    ]
+
+
+def input_fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ...] = tables.WAREHOUSE_TABLES) -> str:
+    """Changes with the folder and with the name, size or time of any file of these tables."""
+
+    def files(path: str) -> list[str]:
+        found = []
+        for f in file_list(spark, path):
+            found += files(f"{path}/{f.name}") if f.is_folder else [f"{path} {f}"]
+        return found
+
+    paths = [tables.table_path(source_dir, name) for name in names]
+    found = [f for path in paths if path_exists(spark, path) for f in files(path)]
     fs, p = _hadoop_fs(spark, source_dir)
-    found = []
-    if fs.exists(p):
-        files = fs.listFiles(fs.resolvePath(p), True)
-        while files.hasNext():
-            f = files.next()
-            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
     return hashlib.sha1("\n".join([str(fs.makeQualified(p)), *sorted(found)]).encode()).hexdigest()[:12]
 
 
@@ -134,16 +158,18 @@ class Warehouse:
         name: str,
         build: Callable[[], DataFrame],
         partition_by: list[str] | None = None,
+        rebalance: bool = False,
     ) -> DataFrame:
         """Return layer `name`, building and writing it first if no complete build exists."""
         if name in self._cache:
             return self._cache[name]
 
         def write(folder: str) -> None:
-            writer = build().write
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(folder)
+            rows = build()
+            if rebalance:
+                # Each part gets few files of even size, however many tasks have rows of it.
+                rows = rows.hint("rebalance", *partition_by)
+            rows.write.partitionBy(*partition_by or []).parquet(folder)
 
         df = self.spark.read.parquet(self.write_once(name, write))
         self._cache[name] = df

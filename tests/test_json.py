@@ -40,8 +40,8 @@ def test_empty_text_counts_as_a_device(spark):
 
 def test_layers_follow_their_input(spark, tmp_path):
     for n in (1, 2):
-        spark.range(n).write.mode("append").parquet(str(tmp_path / "t.parquet"))
-        rows = Warehouse(spark, str(tmp_path)).layer("copy", lambda: spark.read.parquet(str(tmp_path / "t.parquet")))
+        spark.range(n).write.mode("append").parquet(str(tmp_path / "app_log.parquet"))
+        rows = Warehouse(spark, str(tmp_path)).layer("copy", lambda: spark.read.parquet(str(tmp_path / "app_log.parquet")))
         assert rows.count() == (1 if n == 1 else 3)
 
 
