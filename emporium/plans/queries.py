@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import BUSINESS_ZONE
-from ..operators import clickstream, keywords, orders, reports, retention, sketches, stats
+from ..operators import attribution, clickstream, keywords, orders, reports, retention, sessions, sketches, stats
 from ..sources.warehouse import Warehouse
 from . import layers
 
@@ -244,6 +244,22 @@ def keyword_tokens_dictionary(spark: SparkSession, source_dir: str) -> DataFrame
     return segmentation.segment_keywords(layers.page_log(wh), wh.table(tables.DIM_SPU))
 
 
+# ---------------------------------------------------------------- paths to an order
+
+def order_attribution(spark: SparkSession, source_dir: str, lookback_s: int = 86_400) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return attribution.order_attribution(layers.orders_typed(wh), layers.page_log(wh), lookback_s)
+
+
+def shopping_funnel(spark: SparkSession, source_dir: str, stages: tuple[str, ...] = sessions.STAGES) -> DataFrame:
+    return sessions.shopping_funnel(layers.page_log(warehouse(spark, source_dir)), stages)
+
+
+def impression_click_through(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return sessions.impression_click_through(layers.page_log(wh), layers.display_log(wh))
+
+
 # ---------------------------------------------------------------- incremental runs
 
 DEFAULT_SINCE = _dt.datetime(2024, 3, 10, tzinfo=BUSINESS_ZONE)
