@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import BUSINESS_ZONE
-from ..operators import attribution, clickstream, keywords, orders, reports, retention, sessions, sketches, stats
+from ..operators import attribution, clickstream, keywords, lateness, orders, reports, retention, sessions, sketches, stats
+from ..sources import tables
 from ..sources.warehouse import Warehouse
 from . import layers
 
@@ -208,37 +210,48 @@ def summaries_backfill(spark: SparkSession, source_dir: str, first_day=None, las
     )
 
 
-# Watermark delays of the low-latency summary jobs: visitor statistics tolerate 3 s of
-# disorder on page events, province statistics none on order lines.
-VISITOR_DELAY_MS = 3_000
-PROVINCE_DELAY_MS = 0
-
-
-def late_rows_report(spark: SparkSession, source_dir: str, trigger_ms: int = 1_000) -> DataFrame:
-    """Rows the streaming visitor and province summaries drop as late under those delays."""
-    from ..operators import lateness
+def late_rows_report(spark: SparkSession, source_dir: str, delays: dict[str, str] = lateness.DELAYS) -> DataFrame:
+    """The log lines and changes that each streaming summary drops, as they come after their window was closed.
 
+    Every summary waits as long as its job does, unless other delays are given. Without rows, nothing is lost.
+    """
     wh = warehouse(spark, source_dir)
     pages = layers.log_events(wh).where(F.col("kind") == clickstream.KIND_PAGE).select(
-        F.col("log_id").alias("id"), F.timestamp_millis(F.col("ts")).alias("event_time"),
-        F.col("received_at").alias("arrival"),
-    )
-    line_arrivals = layers.order_lines_typed(wh).select(F.col("id").alias("detail_id"), "binlog_pos").join(
-        layers.changes(wh).select("binlog_pos", "captured_at"), "binlog_pos"
+        F.lit(tables.APP_LOG).alias("source"), F.col("log_id").alias("id"), F.timestamp_millis("ts").alias("event_time"),
+        F.col("received_at").alias("arrival"), ((F.col("page_id") == "good_list") & F.col("item").isNotNull()).alias("searches"),
     )
-    wide = layers.order_wide(wh).select("detail_id", "create_time").join(line_arrivals, "detail_id").select(
-        F.col("detail_id").alias("id"), F.col("create_time").alias("event_time"), F.col("captured_at").alias("arrival"),
-    )
-    visitor = lateness.late_rows(pages, VISITOR_DELAY_MS, trigger_ms).withColumn("summary", F.lit("visitor_stats"))
-    province = lateness.late_rows(wide, PROVINCE_DELAY_MS, trigger_ms).withColumn("summary", F.lit("province_stats"))
-    cols = ["summary", "id", "event_time", "arrival", "window_end", "watermark", "late_by_ms"]
-    return visitor.select(*cols).unionByName(province.select(*cols))
+    captured = layers.changes(wh).select("binlog_pos", "captured_at")
+
+    def facts(rows: DataFrame, time: str) -> DataFrame:
+        return rows.select("binlog_pos", F.col(time).alias("event_time")).join(captured, "binlog_pos").select(
+            F.lit(tables.DB_BINLOG).alias("source"), F.col("binlog_pos").alias("id"), "event_time", F.col("captured_at").alias("arrival")
+        )
+
+    lines = facts(layers.order_lines_typed(wh), "create_time")
+    sold = lines.unionByName(facts(layers.payments_typed(wh), "create_time")).unionByName(facts(layers.product_activity(wh), "event_time"))
+    inputs = {
+        "visitor_stats": pages.drop("searches"), "keyword_search_stats": pages,
+        "product_stats": pages.drop("searches").unionByName(sold), "province_stats": lines,
+    }
+    found = []
+    for summary, delay in delays.items():
+        rows = lateness.late_rows(inputs[summary], delay)
+        rows = rows.where("searches").drop("searches") if summary == "keyword_search_stats" else rows
+        found.append(rows.select(F.lit(summary).alias("summary"), "source", "id", "event_time", "arrival", "window_end", "watermark"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def visitor_stats_late(spark: SparkSession, source_dir: str, tolerated_s: int = 60) -> DataFrame:
+    """The visitor summary of all windows that got late rows, after these windows were put right in the stored summary."""
+    from . import repair
+
+    wh = warehouse(spark, source_dir)
+    return repair.visitor_stats_late(wh, tolerated_s).select(*stats.VISITOR_COLUMNS)
 
 
 def keyword_tokens_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Search phrases and product-family names segmented into catalogue dictionary words."""
     from ..operators import segmentation
-    from ..sources import tables
 
     wh = warehouse(spark, source_dir)
     return segmentation.segment_keywords(layers.page_log(wh), wh.table(tables.DIM_SPU))

@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.time import MS_PER_DAY, local_day, local_day_from_millis
 from ..operators import cdc, clickstream, dimensions, keywords, orders, stats
+from ..operators.lateness import DELAYS
 from ..sources.warehouse import path_exists
 from . import state as state_fns
 
@@ -413,7 +414,7 @@ def _summary_sink(df: DataFrame, paths: StreamPaths, name: str, trigger: str):
     return _file_sink(out, paths, name, trigger, ["dt"])
 
 
-def run_visitor_stats(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, lateness: str = "3 days"):
+def run_visitor_stats(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, lateness: str = DELAYS["visitor_stats"]):
     """Union pages, unique visits and bounces, one watermark after the union, 10 s windows."""
     pages = pages_with_arrival(spark, paths)
     visits = read_stream(spark, paths.out("unique_visits"), UV_COLUMNS)
@@ -425,7 +426,7 @@ def run_visitor_stats(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, l
     return qs
 
 
-def run_keyword_search_stats(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, lateness: str = "3 days"):
+def run_keyword_search_stats(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, lateness: str = DELAYS["keyword_search_stats"]):
     # The watermark is set on every page event (not only list pages), so event time keeps
     # moving even while no search arrives.
     pages = pages_with_arrival(spark, paths).withColumn(
@@ -435,13 +436,13 @@ def run_keyword_search_stats(spark, paths: StreamPaths, trigger: str = AVAILABLE
     return _finish([_summary_sink(keywords.keyword_search_stats(toks), paths, "keyword_search_stats", trigger)], trigger)
 
 
-def run_province_stats(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, lateness: str = "2 hours"):
+def run_province_stats(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, lateness: str = DELAYS["province_stats"]):
     wide = order_wide_stream(spark, paths).withWatermark("create_time", lateness)
     return _finish([_summary_sink(stats.province_stats(wide), paths, "province_stats", trigger)], trigger)
 
 
 def run_product_stats(spark, products: DataFrame, paths: StreamPaths,
-                      trigger: str = AVAILABLE_NOW, lateness: str = "3 days"):
+                      trigger: str = AVAILABLE_NOW, lateness: str = DELAYS["product_stats"]):
     """Seven measure streams, one watermark after the union; closed windows are enriched
     and written per batch id (and published as JSON), so replays overwrite themselves."""
     pages = pages_with_arrival(spark, paths)

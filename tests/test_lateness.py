@@ -1,71 +1,80 @@
-"""The late-row report against a direct replay of micro-batches (made-up arrivals)."""
+"""Late rows against a real stream and a replay in arrival order (made-up arrivals)."""
 
 import datetime as dt
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from conftest import data_dir
 from emporium.operators import lateness
+from emporium.operators.running import greatest_before
+from emporium.plans import layers, queries
+from emporium.sources.day_store import DayStore
+
+START = dt.datetime(2024, 3, 5)
 
-EPOCH = dt.datetime(1970, 1, 1)
 
+def test_greatest_before(spark):
+    draw = random.Random(2)
+    rows = [(draw.randrange(-9_000_000, 40_000_000), i, draw.choice([None, draw.randrange(1000)])) for i in range(3000)]
+    got = {r.i: r.before for r in greatest_before(spark.createDataFrame(rows, "t long, i int, v int"), "t", ["t", "i"], "v").collect()}
+    top = None
+    for _, i, v in sorted(rows, key=lambda r: r[:2]):
+        assert got[i] == top
+        top = v if top is None else max(top, v or 0)
 
-def test_late_rows_match_replay(spark):
-    rnd = random.Random(3)
-    rows = []
-    for i in range(2_000):
-        arrival = 1_700_000_000_000 + i * 250
-        event = arrival - rnd.choice([0, 100, 2_000, 9_000, 30_000, 120_000])
-        rows.append((i, event, arrival))
-    df = spark.createDataFrame(
-        [(i, EPOCH + dt.timedelta(milliseconds=e), EPOCH + dt.timedelta(milliseconds=a)) for i, e, a in rows],
-        "id bigint, event_time timestamp, arrival timestamp",
-    )
-    delay, trigger = 3_000, 1_000
-    got = sorted(r["id"] for r in lateness.late_rows(df, delay, trigger).collect())
 
-    want, seen_max, batches = [], None, {}
-    for i, e, a in rows:
-        batches.setdefault(a // trigger, []).append((i, e))
-    for b in sorted(batches):
-        mark = None if seen_max is None else seen_max - delay
-        for i, e in batches[b]:
-            if mark is not None and (e // 10_000 + 1) * 10_000 <= mark:
-                want.append(i)
-        top = max(e for _, e in batches[b])
-        seen_max = top if seen_max is None else max(seen_max, top)
-    assert got == sorted(want)
-    assert want  # the generated arrivals do include late rows
+def test_late_rows_are_those_that_a_stream_drops(spark, tmp_path):
+    """Each trigger's rows are a file of their own, and the stream reads one file in each batch."""
+    draw, rows, folder = random.Random(3), [], str(tmp_path / "arrivals")
+    for batch in range(14):
+        for _ in range(12):
+            behind = draw.choice([0, 0, 1, 15, 40, 90])
+            rows.append((len(rows), START + dt.timedelta(seconds=10 * batch - behind), START + dt.timedelta(seconds=10 * batch + draw.randrange(10))))
+    schema = "id int, event_time timestamp, arrival timestamp"
+    frame = spark.createDataFrame(rows, schema)
+    for batch in range(14):
+        frame.where(f"id >= {12 * batch} AND id < {12 * batch + 12}").coalesce(1).write.mode("append").parquet(folder)
+    for _ in range(2):  # rows of a far later time close all windows
+        spark.createDataFrame([(-1, dt.datetime(2030, 1, 1), START)], schema).coalesce(1).write.mode("append").parquet(folder)
+    arrivals = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    windows = arrivals.withWatermark("event_time", "20 seconds").groupBy(F.window("event_time", "10 seconds")).agg(F.collect_set("id").alias("ids"))
+    windows.writeStream.outputMode("append").format("memory").queryName("kept_rows").trigger(availableNow=True).start().awaitTermination()
+    kept = {i for r in spark.table("kept_rows").collect() for i in r.ids}
+    late = {r.id for r in lateness.late_rows(frame, "20 seconds").collect()}
+    assert late and late == {r[0] for r in rows} - kept
 
 
-def _replay(rows, delay, trigger=1_000):
-    """rows: (id, event_ms, arrival_ms). Ids dropped as late by a replay of micro-batches."""
-    batches, late, seen = {}, set(), None
-    for i, e, a in rows:
-        batches.setdefault(a // trigger, []).append((i, e))
-    for b in sorted(batches):
-        mark = None if seen is None else seen - delay
-        late |= {i for i, e in batches[b] if mark is not None and (e // 10_000 + 1) * 10_000 <= mark}
-        top = max(e for _, e in batches[b])
-        seen = top if seen is None else max(seen, top)
-    return late
+def test_report_covers_all_summaries(spark):
+    source = data_dir("odd")
+    found = queries.late_rows_report(spark, source, dict.fromkeys(lateness.DELAYS, "5 seconds")).collect()
+    assert {r.summary for r in found} == set(lateness.DELAYS)
+    assert all(r.window_end <= r.watermark for r in found)
+    own = {(r.summary, r.id) for r in queries.late_rows_report(spark, source).collect()}
+    assert own <= {(r.summary, r.id) for r in found}
 
 
-def test_report_on_the_tables_matches_replay(spark):
-    from pyspark.sql import functions as F
+def late_windows(pages, tolerated_ms):
+    windows, top = set(), None
+    for p in sorted(pages, key=lambda p: (p.received_at, p.log_id)):
+        end = (p.ts // 10_000 + 1) * 10_000
+        if top is not None and top >= end + tolerated_ms:
+            windows.add(end - 10_000)
+        top = p.ts if top is None else max(top, p.ts)
+    return windows
 
-    from conftest import data_dir
-    from emporium.plans import layers, queries
 
+@pytest.mark.parametrize("tolerated_s", [60, 86_400])
+def test_windows_with_late_events_are_put_right(spark, tolerated_s):
     source = data_dir("odd")
-    got = {(r["summary"], r["id"]) for r in queries.late_rows_report(spark, source).collect()}
     wh = queries.warehouse(spark, source)
-    pages = layers.log_events(wh).where("kind = 'page' AND ts IS NOT NULL").select(
-        "log_id", "ts", F.unix_millis("received_at").alias("a")).collect()
-    want = {("visitor_stats", i) for i in _replay([(r[0], r[1], r[2]) for r in pages], queries.VISITOR_DELAY_MS)}
-    lines = (
-        layers.order_wide(wh).select("detail_id", F.unix_millis("create_time").alias("e"))
-        .join(layers.order_lines_typed(wh).select(F.col("id").alias("detail_id"), "binlog_pos"), "detail_id")
-        .join(layers.changes(wh).select("binlog_pos", F.unix_millis("captured_at").alias("a")), "binlog_pos")
-        .select("detail_id", "e", "a").collect()
-    )
-    want |= {("province_stats", i) for i in _replay([tuple(r) for r in lines], queries.PROVINCE_DELAY_MS)}
-    assert got == want
+    pages = layers.log_events(wh).where("kind = 'page' AND ts IS NOT NULL").select("log_id", "received_at", "ts").collect()
+    wanted = late_windows(pages, tolerated_s * 1000)
+    full = queries.visitor_stats(spark, source).withColumn("ms", F.unix_millis("stt")).collect()
+    got = queries.visitor_stats_late(spark, source, tolerated_s)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted((tuple(r)[:-1] for r in full if r.ms in wanted), key=str)
+    root = wh.scratch(f"visitor_stats_live_{tolerated_s}")
+    commits = DayStore(spark, root).number
+    assert queries.visitor_stats_late(spark, source, tolerated_s).count() == got.count()
+    assert DayStore(spark, root).number == commits  # the second repair changed nothing
