@@ -200,3 +200,12 @@ def product_activity(clean: DataFrame) -> DataFrame:
         get(d, "appraise", "string").alias("appraise"),
         wall_time(d, "create_time").alias("event_time"),
     )
+
+
+def marked_products(clean: DataFrame) -> DataFrame:
+    """Rows (user_id, sku_id, kind, time) of products that users marked as favourites or put into their cart."""
+    d = F.col("data")
+    marked = clean.where(F.col("table").isin("favor_info", "cart_info") & (F.col("op") == "insert"))
+    return marked.select(
+        get(d, "user_id", "bigint").alias("user_id"), get(d, "sku_id", "bigint").alias("sku_id"), F.col("table").alias("kind"), wall_time(d, "create_time").alias("time")
+    )

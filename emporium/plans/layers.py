@@ -207,6 +207,17 @@ def product_activity(wh: Warehouse) -> DataFrame:
     return wh.layer("product_activity", lambda: cdc.product_activity(clean_changes(wh)))
 
 
+def product_interest(wh: Warehouse) -> DataFrame:
+    """Rows (user_id, sku_id, kind, time): product pages viewed, and products marked, carted or ordered by each user."""
+    number = stats.integer_text
+    views = page_log(wh).where((F.col("page_id") == "good_detail") & number(F.col("item")).isNotNull()).select(
+        number(F.col("uid")).alias("user_id"), number(F.col("item")).alias("sku_id"), F.lit("view").alias("kind"), F.col("event_time").alias("time")
+    )
+    buyers = orders_typed(wh).select(F.col("id").alias("order_id"), "user_id")
+    ordered = order_lines_typed(wh).join(buyers, "order_id").select("user_id", "sku_id", F.lit("order").alias("kind"), F.col("create_time").alias("time"))
+    return views.unionByName(ordered).unionByName(cdc.marked_products(clean_changes(wh)))
+
+
 # ---------------------------------------------------------------- dimensions and wide tables
 
 def product_dimension(wh: Warehouse) -> DataFrame:

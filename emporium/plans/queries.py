@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import BUSINESS_ZONE
-from ..operators import attribution, clickstream, keywords, lateness, orders, reports, retention, sessions, sketches, stats
+from ..operators import attribution, clickstream, keywords, lateness, recommendations, orders, reports, retention, segmentation, sessions, sketches, spans, stats
 from ..sources import tables
 from ..sources.warehouse import Warehouse
 from . import layers
@@ -250,11 +250,34 @@ def visitor_stats_late(spark: SparkSession, source_dir: str, tolerated_s: int =
 
 
 def keyword_tokens_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Search phrases and product-family names segmented into catalogue dictionary words."""
-    from ..operators import segmentation
+    """Search phrases and product-family names cut into the words of a dictionary."""
+    wh = warehouse(spark, source_dir)
+    return segmentation.segment_keywords(layers.page_log(wh), wh.table(tables.DIM_SPU), wh.table(tables.WORD_DICT))
+
+
+def page_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return spans.page_time_percentiles(wh.layer("daily_page_times", lambda: spans.daily_page_times(layers.page_log(wh))))
+
+
+def top_keywords_span(spark: SparkSession, source_dir: str, length: int = 7, limit: int = 20) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return spans.top_keywords_span(wh.layer("daily_keywords", lambda: spans.daily_keywords(layers.keyword_stats_all(wh))), length, limit)
+
+
+# ---------------------------------------------------------------- learned from behaviour
 
+LEARNED_UNTIL = _dt.datetime(2024, 3, 10, tzinfo=BUSINESS_ZONE)
+
+
+def sku_recommendations(spark: SparkSession, source_dir: str, until: _dt.datetime = LEARNED_UNTIL, count: int = 10) -> DataFrame:
+    """Products for each user, learned from behaviour before `until` only."""
     wh = warehouse(spark, source_dir)
-    return segmentation.segment_keywords(layers.page_log(wh), wh.table(tables.DIM_SPU))
+    before = wh.layer(
+        f"product_interest_{int(until.timestamp())}",
+        lambda: layers.product_interest(wh).where(F.col("time") < F.lit(until)).select("user_id", "sku_id", "kind"),
+    )
+    return recommendations.sku_recommendations(before, wh.table(tables.DIM_SKU), count)
 
 
 # ---------------------------------------------------------------- paths to an order
