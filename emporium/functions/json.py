@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+VALUE, END = (f"{name}-{secrets.token_hex(8)}" for name in ("value", "end"))
+
 
 def allow_repeated_keys(df: DataFrame) -> DataFrame:
     """The same rows, in a session where the last of an object's equal keys counts, not as an error."""
@@ -16,12 +20,13 @@ def json_object(text: Column) -> Column:
     """The text as a VARIANT if it is one complete JSON object and nothing else, or else null.
 
     The parser ignores what follows a value. A second key put behind the text is therefore only
-    found if the text ends where its object ends.
+    found if the text ends where its object ends. No text can imitate the keys, as they are drawn anew
+    in each process.
     """
-    whole = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end_of_line":0}')))
+    whole = F.try_parse_json(F.concat(F.lit(f'{{"{VALUE}":'), text, F.lit(f',"{END}":0}}')))
     keys = F.try_variant_get(whole, "$", "map<string,variant>")
-    complete = (F.size(keys) == 2) & keys["end_of_line"].isNotNull() & text.rlike(r"^\s*\{")
-    return F.when(complete, keys["v"])
+    complete = (F.size(keys) == 2) & keys[END].isNotNull() & text.rlike(r"^\s*\{")
+    return F.when(complete, keys[VALUE])
 
 
 def typed_value(value: Column, spark_type: str) -> Column:

@@ -169,13 +169,19 @@ def product_stats_core(measures: DataFrame, window: str = WINDOW) -> DataFrame:
         )
         return summed.cast(MONEY_SUM).alias("refund_amount")
 
-    agg = measures.groupBy(F.window("t", window).alias("w"), "sku_id").agg(
+    if not streaming:
+        # Each row has one order id at most. Sums for each id first leave one row for each, which plain counts then count.
+        ids = ["order_oid", "paid_oid", "refund_oid"]
+        sums = [c for c in _MEASURES if c not in (*ids, "act_pos")]
+        measures = measures.groupBy(F.window("t", window).alias("w"), "sku_id", *ids).agg(*[F.sum(c).alias(c) for c in sums])
+    distinct = (lambda c: exact_distinct(c, True)) if streaming else F.count
+    agg = measures.groupBy(F.window("t", window).alias("w") if streaming else "w", "sku_id").agg(
         total("display_ct"), total("click_ct"), once_per_change("favor_ct"), once_per_change("cart_ct"),
         total("order_sku_num"), total("order_amount", MONEY_SUM),
-        exact_distinct("order_oid", streaming).alias("order_ct"),
+        distinct("order_oid").alias("order_ct"),
         total("payment_amount", MONEY_SUM),
-        exact_distinct("paid_oid", streaming).alias("paid_order_ct"),
-        exact_distinct("refund_oid", streaming).alias("refund_order_ct"),
+        distinct("paid_oid").alias("paid_order_ct"),
+        distinct("refund_oid").alias("refund_order_ct"),
         refund_total(), once_per_change("comment_ct"), once_per_change("good_comment_ct"),
     )
     return agg.select(F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), *agg.columns[1:])

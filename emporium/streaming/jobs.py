@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions.time import MS_PER_DAY, local_day, local_day_from_millis
 from ..operators import cdc, clickstream, dimensions, keywords, orders, stats
 from ..operators.lateness import DELAYS
+from ..sources.sinks import archived_line
 from ..sources.warehouse import path_exists
 from . import state as state_fns
 
@@ -148,7 +149,7 @@ def run_raw_log_archive(spark, app_log: str | DataFrame, paths: StreamPaths, tri
     rows = each_once(src, ["log_id", "received_at"], repeats_within).select(
         "log_id", local_day(F.col("received_at")).alias("ingest_date"), "line"
     )
-    q1 = _file_sink(rows.select("ingest_date", "line"), paths, "raw_log_archive", trigger, ["ingest_date"], "text")
+    q1 = _file_sink(rows.select("ingest_date", archived_line(F.col("line")).alias("line")), paths, "raw_log_archive", trigger, ["ingest_date"], "text")
     q2 = _file_sink(rows, paths, "raw_log_forward", trigger, ["ingest_date"])
     return _finish([q1, q2], trigger)
 
@@ -255,37 +256,41 @@ def run_cdc_routing(spark, binlog: str | DataFrame, rules_path: str, paths: Stre
     """Route clean changes with the rules current at each micro-batch.
 
     Each batch re-reads the routing table (so rule edits apply from the next batch without
-    a restart) and writes its routed rows and its fact payloads under its own batch id. A
-    replayed batch whose output is complete writes nothing; an incomplete one is rewritten
-    in place, so downstream file streams see each batch's files once.
+    a restart) and writes all clean changes, its routed rows and its fact payloads under its own
+    batch id. A replayed batch whose output is complete writes nothing; an incomplete one is
+    rewritten in place, so downstream file streams see each batch's files once.
     """
     if spark.read.parquet(rules_path).limit(1).count() == 0:
         raise ValueError(f"routing rules at {rules_path} are empty")
     clean = cdc.clean_changes(change_stream(spark, binlog, repeats_within, max_files))
 
     def route_batch(batch: DataFrame, batch_id: int) -> None:
-        routed_dir = f"{paths.out('routed')}/batch_id={batch_id}"
-        facts_dir = f"{paths.out('fact_topics')}/batch_id={batch_id}"
-        if path_exists(spark, f"{routed_dir}/_SUCCESS") and path_exists(spark, f"{facts_dir}/_SUCCESS"):
+        folders = {name: f"{paths.out(name)}/batch_id={batch_id}" for name in ("changes", "routed", "fact_topics")}
+        missing = {name for name, folder in folders.items() if not path_exists(spark, f"{folder}/_SUCCESS")}
+        if not missing:
             # A replay of a batch whose output is complete writes nothing; the batch is
             # still run so the de-duplication state commits its version for this batch.
             batch.write.format("noop").mode("overwrite").save()
             return
-        rules = cdc.current_rules(spark.read.parquet(rules_path))
-        routed = cdc.route_changes(batch, rules).persist()
-        if not path_exists(spark, f"{routed_dir}/_SUCCESS"):
-            routed.write.mode("overwrite").parquet(routed_dir)
-        if not path_exists(spark, f"{facts_dir}/_SUCCESS"):
-            facts = routed.where(F.col("sink_type") == cdc.SINK_FACT).select(
-                "sink_table", F.to_json("payload_map").alias("value")
-            )
-            facts.write.mode("overwrite").partitionBy("sink_table").text(facts_dir)
-        routed.unpersist()
+        batch.persist()
+        routed = cdc.route_changes(batch, cdc.current_rules(spark.read.parquet(rules_path)))
+        if "changes" in missing:
+            batch.write.mode("overwrite").parquet(folders["changes"])
+        if "routed" in missing:
+            routed.write.mode("overwrite").parquet(folders["routed"])
+        if "fact_topics" in missing:
+            facts = routed.where(F.col("sink_type") == cdc.SINK_FACT).select("sink_table", F.to_json("payload_map").alias("value"))
+            facts.write.mode("overwrite").partitionBy("sink_table").text(folders["fact_topics"])
+        batch.unpersist()
 
     w = clean.writeStream.foreachBatch(route_batch).option("checkpointLocation", paths.checkpoint("cdc_routing"))
     return _finish([_with_trigger(w, trigger).start()], trigger)
 
 
+CHANGES_SCHEMA = (
+    "binlog_pos bigint, captured_at timestamp, table string, op string, ts bigint, data map<string,variant>, batch_id bigint"
+)
+
 ROUTED_SCHEMA = (
     "binlog_pos bigint, captured_at timestamp, source_table string, operate_type string,"
     " sink_type string, sink_table string, sink_pk string, payload_map map<string,variant>, batch_id bigint"
@@ -343,32 +348,27 @@ def run_dim_upsert(spark, paths: StreamPaths, sink_table: str, base_snapshot: Da
 
 # ---------------------------------------------------------------- wide tables
 
-def routed_facts(spark, paths: StreamPaths, source_table: str) -> DataFrame:
-    """Routed fact rows of one source table as a change stream (table, op, data)."""
-    routed = read_stream(spark, paths.out("routed"), ROUTED_SCHEMA)
-    return routed.where((F.col("sink_type") == cdc.SINK_FACT) & (F.col("source_table") == source_table)).select(
-        "binlog_pos", "captured_at", F.col("source_table").alias("table"),
-        F.col("operate_type").alias("op"), F.col("payload_map").alias("data"),
-    )
+def changes_stream(spark, paths: StreamPaths) -> DataFrame:
+    """All clean changes, whether or not a rule routes them."""
+    return read_stream(spark, paths.out("changes"), CHANGES_SCHEMA).drop("batch_id")
 
 
 def run_order_wide(spark, paths: StreamPaths, dims: dict[str, DataFrame],
                    trigger: str = AVAILABLE_NOW, lateness: str = "2 hours",
                    as_of: _dt.date = orders.DEFAULT_AS_OF):
-    """Interval-join arriving order lines to their orders (both from the routed fact
-    streams), then look up the dimensions.
+    """Interval-join arriving order lines to their orders, then look up the dimensions.
 
     Each side is watermarked on its create_time; a change delivered twice is dropped
     within the same watermark, and join state is dropped once event time passes a row's
     create_time + 5 ms + lateness.
     """
     o = (
-        cdc.orders_typed(routed_facts(spark, paths, "order_info"))
+        cdc.orders_typed(changes_stream(spark, paths))
         .withWatermark("create_time", lateness)
         .dropDuplicatesWithinWatermark(["binlog_pos"])
     )
     line = (
-        cdc.order_lines_typed(routed_facts(spark, paths, "order_detail"))
+        cdc.order_lines_typed(changes_stream(spark, paths))
         .withWatermark("create_time", lateness)
         .dropDuplicatesWithinWatermark(["binlog_pos"])
     )
@@ -383,7 +383,7 @@ def order_wide_stream(spark, paths: StreamPaths) -> DataFrame:
 def run_payment_wide(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, lateness: str = "2 hours"):
     """Join arriving payments to order-wide lines created up to 30 minutes before the callback."""
     pays = (
-        cdc.payments_typed(routed_facts(spark, paths, "payment_info"))
+        cdc.payments_typed(changes_stream(spark, paths))
         .withWatermark("callback_time", lateness)
         .dropDuplicatesWithinWatermark(["binlog_pos"])
     )
@@ -392,6 +392,24 @@ def run_payment_wide(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, la
     return _finish([_file_sink(out, paths, "payment_wide", trigger)], trigger)
 
 
+def run_unmatched_payments(spark, paths: StreamPaths, trigger: str = AVAILABLE_NOW, lateness: str = "2 hours"):
+    """Payments without an order line from the half hour before their callback, once none can arrive any more.
+
+    Waiting payments are kept in the join's state until event time has passed their callback by
+    `lateness`. Payments without an order id or a callback can never match and are given at once.
+    """
+    columns = ["binlog_pos", F.col("id").alias("payment_id"), "order_id", "user_id", "total_amount", "create_time", "callback_time"]
+    never = F.col("order_id").isNull() | F.col("callback_time").isNull()
+    payments = cdc.payments_typed(changes_stream(spark, paths)).select(*columns)
+    waiting = payments.where(~never).withWatermark("callback_time", lateness).dropDuplicatesWithinWatermark(["binlog_pos"])
+    lines = order_wide_stream(spark, paths).select(F.col("order_id").alias("line_order"), F.col("create_time").alias("line_time"))
+    lines = lines.withWatermark("line_time", lateness)
+    matches = (F.col("order_id") == F.col("line_order")) & F.expr("line_time BETWEEN callback_time - INTERVAL 1800 SECONDS AND callback_time")
+    unmatched = waiting.join(lines, matches, "left_outer").where("line_order IS NULL").drop("line_order", "line_time")
+    sinks = [_file_sink(unmatched, paths, "unmatched_payments", trigger), _file_sink(payments.where(never), paths, "unmatchable_payments", trigger)]
+    return _finish(sinks, trigger)
+
+
 # ---------------------------------------------------------------- summaries
 
 def _report_late_rows(spark, queries: list[StreamingQuery], paths: StreamPaths, name: str) -> None:
@@ -449,11 +467,7 @@ def run_product_stats(spark, products: DataFrame, paths: StreamPaths,
     shown = read_output_stream(spark, paths, "display_log")
     wide = order_wide_stream(spark, paths)
     pay = read_output_stream(spark, paths, "payment_wide")
-    routed = read_stream(spark, paths.out("routed"), ROUTED_SCHEMA).where(F.col("sink_type") == cdc.SINK_FACT)
-    activity = cdc.product_activity(routed.select(
-        "binlog_pos", "captured_at", F.col("source_table").alias("table"),
-        F.col("operate_type").alias("op"), F.col("payload_map").alias("data"),
-    ))
+    activity = cdc.product_activity(changes_stream(spark, paths))
     measures = stats.product_measures(pages, shown, wide, pay, activity).withWatermark("t", lateness)
     core = stats.product_stats_core(measures)
 

@@ -14,7 +14,7 @@ GOOD = '{"common":{"mid":"m1","mid":"m1"},"page":{"page_id":"home","item":123456
 @pytest.mark.parametrize(
     ("line", "complete"),
     [(GOOD, True), (f" {GOOD} ", True), (f"{GOOD} xx", False), (GOOD + GOOD, False), (GOOD + "}", False), (GOOD[:-2], False),
-     ("{'common':{'mid':'m1'}}", False), ('{},"x":{}', False), ("[1]", False), ("", False), (None, False)],
+     ("{'common':{'mid':'m1'}}", False), ('{},"x":{}', False), (GOOD + ',"v":{"b":2}', False), (GOOD + ',"end_of_line":3', False), ("[1]", False), ("", False), (None, False)],
 )  # made-up lines, some broken on purpose
 def test_only_one_complete_object_is_accepted(spark, line, complete):
     rows = spark.createDataFrame([(1, datetime.datetime(2024, 3, 4), line)], "log_id long, received_at timestamp, line string")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from emporium.plans import backfill, layers
+from emporium.sources.sinks import read_text_archive, write_text_archive
 from emporium.sources.warehouse import Warehouse
 
 
@@ -23,6 +24,13 @@ def test_text_archive_reads_back_per_day(spark):
     assert got == want
 
 
+def test_archived_lines_read_back_as_they_were(spark, tmp_path):
+    lines = ["a\nb", "\r\n", "plain", "", "\x1b", "\x1bn", "\x1be\n", '{"a":"\\n"}', "n\x1b\x1b\rr"]  # made-up lines
+    rows = spark.createDataFrame([("2024-03-05", text) for text in lines], "ingest_date string, line string")
+    write_text_archive(rows, str(tmp_path / "archive"))
+    assert Counter(r.line for r in read_text_archive(spark, str(tmp_path / "archive")).collect()) == Counter(lines)
+
+
 def test_fact_topics_and_dimension_tables(spark):
     wh = _wh(spark, "odd")
     routed = layers.routed(wh)

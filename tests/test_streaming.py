@@ -217,3 +217,37 @@ def test_visitor_summary_drops_and_reports_late_rows(spark):
     assert rows[first_window] == 1  # the late page of device b was dropped
     dropped = spark.read.parquet(paths.out("_late_rows")).collect()
     assert sum(r["rows_dropped_by_watermark"] for r in dropped) >= 1
+
+
+def test_unmatched_payments_survive_a_restart(spark, tmp_path):
+    """Made-up changes: a payment whose line comes later, one that never gets a line, and one without an order."""
+    paths, source, rules = jobs.StreamPaths(str(tmp_path / "out")), str(tmp_path / "in"), str(tmp_path / "rules")
+    columns = "source_table string, operate_type string, sink_type string, sink_table string, sink_columns string, sink_pk string"
+    spark.createDataFrame([("other", "insert", "kafka", "other", None, None)], columns).write.parquet(rules)
+    dims = {
+        "province": spark.createDataFrame([], "id long, name string, area_code string, iso_code string, iso_3166_2 string"),
+        "user": spark.createDataFrame([], "id long, birthday date, gender string"),
+        "product": spark.createDataFrame([], "sku_id long, sku_name string, spu_id long, tm_id long, category3_id long, spu_name string, tm_name string, category3_name string"),
+    }
+    position = iter(range(100))
+
+    def changes(*rows):
+        messages = [(next(position), dt.datetime(2024, 3, 5), json.dumps({"table": t, "type": "insert", "data": data})) for t, data in rows]
+        spark.createDataFrame(messages, "binlog_pos long, captured_at timestamp, message string").coalesce(1).write.mode("append").parquet(source)
+        jobs.run_cdc_routing(spark, source, rules, paths)
+        jobs.run_order_wide(spark, paths, dims)
+        jobs.run_unmatched_payments(spark, paths)
+        return sorted(r.payment_id for name in ("unmatched_payments", "unmatchable_payments") for r in jobs.read_output(spark, paths, name).collect())
+
+    def order(i, time):
+        return [("order_info", {"id": i, "create_time": time}), ("order_detail", {"id": i, "order_id": i, "create_time": time})]
+
+    def payment(i, order_id, time):
+        return ("payment_info", {"id": i, "order_id": order_id, "create_time": time, "callback_time": time})
+
+    first = changes(*order(9, "2024-03-05 08:00:00"), payment(1, 1, "2024-03-05 09:00:00"), payment(2, 2, "2024-03-05 09:00:00"), payment(3, None, "2024-03-05 09:00:00"))
+    assert first == [3]
+    assert changes(*order(1, "2024-03-05 08:40:00")) == [3]
+    later = [*order(8, "2024-03-06 08:00:00"), payment(8, 8, "2024-03-06 08:10:00")]
+    assert changes(*later) == [2, 3]
+    assert changes(*order(7, "2024-03-06 09:00:00")) == [2, 3]
