@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .scratch import stored
+from .scratch import result_only, stored
 
 
 def _to_least(pairs: DataFrame) -> DataFrame:
@@ -23,6 +23,10 @@ def components(edges: DataFrame) -> DataFrame:
     Nodes hang themselves under the least neighbour of their neighbours until all stars are flat,
     which takes about the logarithm of the longest path. Edges to oneself and nulls don't count.
     """
+    return result_only(lambda: _flat(edges), "components")
+
+
+def _flat(edges: DataFrame) -> DataFrame:
     edges = stored(edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "edges")
     before = _state(edges)
     while True:

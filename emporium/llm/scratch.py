@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +19,46 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+#: The folders written so far by the innermost `result_only` that is running.
+_PASSING: ContextVar[list[str] | None] = ContextVar("_PASSING", default=None)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The same rows, written once: later jobs read the files, and a lost executor costs one stage."""
     folder = new_folder(df.sparkSession, name)
+    if (passing := _PASSING.get()) is not None:
+        passing.append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def result_only(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What build() returns, stored. What it took to get there is deleted as soon as the result is written.
+
+    That is the tables that it stored on its way, and the shuffle files on the executors' disks. Spark keeps those until
+    the driver's garbage collector finds their plans unused, which can take longer than the disks last.
+    """
+    outer, passing = _PASSING.get(), []
+    token = _PASSING.set(passing)
+    try:
+        result = stored(build(), name)
+        kept = passing.pop()
+    finally:
+        _PASSING.reset(token)
+        for folder in passing:
+            delete_folder(SparkSession.active(), folder)
+    gc.collect()
+    result.sparkSession.sparkContext._jvm.System.gc()
+    if outer is not None:
+        outer.append(kept)
+    return result
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 #: Ids that a broadcast may hold: about 64 MB on each executor.
 MOST_BROADCAST = 2_000_000
 

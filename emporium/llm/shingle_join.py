@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .scratch import id_side, small_batches, stored
+from .scratch import id_side, result_only, small_batches, stored
 
 #: Odd factors that set the words of a shingle apart.
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, 2 * i + 1, 1 << 64) for i in range(32)], np.uint64)
@@ -196,34 +196,52 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Da
     Documents link if their sets' intersection is at least this percentage of their union.
     component_id is the least id that a document reaches by links, its own included.
     """
-    rows = stored(_prefixes(docs, width, percent), "shingle-prefixes")
+    return result_only(lambda: _components_of(docs, width, percent), "near-duplicates")
+
+
+def _shared_lists(classes: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows (shingle, place, group, n, pivot): the groups with each prefix shingle that several have, and the group closest to the common text."""
+    # One class of each group stands for it; most groups have no other.
+    heads = classes.join(id_side(members.where("group != node").select("node")), "node", "left_anti")
+    lists = heads.select(F.posexplode("prefix").alias("place", "shingle"), F.col("node").alias("group"), F.col("n").cast("int").alias("n"))
+    # Most shingles of a prefix stand in one group alone; only the others' lists go on.
+    often = lists.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1").select("shingle")
+    entries = stored(lists.join(often, "shingle"), "shingle-entries")
+    pivots = entries.groupBy("shingle").agg(F.min(F.struct("place", "group", "n")).alias("pivot"))
+    return entries.join(pivots, "shingle")
+
+
+def _mixed_lists(lists: DataFrame) -> DataFrame:
+    """The lists with several components, with the component that has most of each."""
+    lists = stored(lists, "shingle-lists")
+    by_root = lists.groupBy("shingle", "root").agg(F.count("*").alias("size"))
+    mixed = by_root.groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
+    return lists.join(mixed.select("shingle", F.col("largest.root").alias("largest")), "shingle")
+
+
+def _components_of(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    rows = result_only(lambda: _prefixes(docs, width, percent), "shingle-prefixes")
     same = ["n", "sum", "squares"]
     least = rows.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
-    classes = stored(
+    classes = result_only(lambda: (
         least.where("node IS NOT NULL")
         .join(rows.select(*same, "prefix", "bins", F.col("doc_id").alias("node")), [*same, "node"])
         .dropDuplicates([*same, "node"])
-        .select("node", "n", "prefix", "bins", F.xxhash64("prefix").alias("prefix_key")),
-        "shingle-classes",
-    )
+        .select("node", "n", "prefix", "bins", F.xxhash64("prefix").alias("prefix_key"))
+    ), "shingle-classes")
 
     keys = ["n", "prefix_key"]
     ids = classes.groupBy(*keys).agg(F.min("node").alias("group"))
     members = stored(classes.join(ids, keys).select("group", "n", "node"), "shingle-groups")
-    lists = classes.join(members.where("group = node").select("node"), "node").select(
-        F.posexplode("prefix").alias("place", "shingle"), F.col("node").alias("group"), F.col("n").cast("int").alias("n")
-    )
-    # Most shingles of a prefix stand in one group alone; only the others' lists go on.
-    pivot = F.min(F.struct("place", "group", "n")).alias("pivot")
-    pivots = lists.groupBy("shingle").agg(pivot, F.count("*").alias("size")).where("size > 1").select("shingle", "pivot")
-    shared = stored(lists.join(pivots, "shingle"), "shingle-lists")
+    shared = result_only(lambda: _shared_lists(classes, members), "shingle-lists")
     near = (
         shared.select(F.struct("group", "place", "n").alias("a"), F.col("pivot").alias("b"))
         .where((F.col("a.group") != F.col("b.group")) & _can_link(percent))
         .select("a.group", F.col("b.group").alias("v")).distinct()
     )
     within = members.select(F.col("node").alias("u"), F.col("group").alias("v"))
-    first = stored(_links(docs, near.join(members, "group").select(F.col("node").alias("u"), "v").unionAll(within), classes, width, percent), "links")
+    near = near.join(members, "group").select(F.col("node").alias("u"), "v").unionAll(within)
+    first = result_only(lambda: _links(docs, near, classes, width, percent), "links")
 
     # From here on a group is what one component has of it.
     placed = members.join(components(first), "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -233,17 +251,16 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Da
     # more list. Its sets differ, so they have at most n - 1 shingles in common.
     split = parts.where((100 + percent) * (F.col("n") - 1) >= 2 * percent * F.col("n")).groupBy("group").agg(F.count("*").alias("parts")).where("parts > 1")
     own = parts.join(split, "group").select(F.col("group").alias("shingle"), F.lit(0).alias("place"), F.col("n").cast("int").alias("n"), "part", "root")
-    lists = stored(shared.join(parts.drop("n"), "group").select("shingle", "place", "n", "part", "root").unionAll(own), "shingle-lists")
-    by_root = lists.groupBy("shingle", "root").agg(F.count("*").alias("size"))
-    mixed = by_root.groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
-    lists = stored(lists.join(mixed.select("shingle", F.col("largest.root").alias("largest")), "shingle"), "shingle-lists")
+    own_lists = shared.join(parts.drop("n"), "group").select("shingle", "place", "n", "part", "root").unionAll(own)
+    lists = result_only(lambda: _mixed_lists(own_lists), "shingle-lists")
     far = (
         lists.where("root != largest").alias("a").join(lists.alias("b"), "shingle")
         .where((F.col("a.root") != F.col("b.root")) & _can_link(percent))
         .select(F.col("a.part").alias("part"), F.col("b.part").alias("other")).distinct()
     )
     others = members.select(F.col("part").alias("other"), F.col("node").alias("v"))
-    rest = _links(docs, far.join(members, "part").join(others, "other").select(F.col("node").alias("u"), "v"), classes, width, percent)
+    far = far.join(members, "part").join(others, "other").select(F.col("node").alias("u"), "v")
+    rest = result_only(lambda: _links(docs, far, classes, width, percent), "links")
 
     final = components(first.unionAll(rest))
     roots = stored(least.join(final, "node", "left").select(*same, F.coalesce("root", "node").alias("component_id")), "shingle-components")

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .scratch import id_side, small_batches, stored
+from .scratch import id_side, result_only, small_batches, stored
 
 #: Sentences and words that a run has at least, and the words with which fewer sentences are enough.
 SENTENCES, WORDS, MANY_WORDS = 3, 20, 50
@@ -104,12 +104,12 @@ def _repeats(docs: DataFrame) -> DataFrame:
     others = rows.join(hot, "run", "left_anti").join(repeated.select("run", "first"), "run")
     later = rows.join(hot, "run").unionByName(others).where("doc != first").select("doc", "run")
     within = rows.where("again").select("doc", F.lit(None).cast("long").alias("run"))
-    return stored(later.unionAll(within).groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("run").alias("_runs")), "repeats")
+    return later.unionAll(within).groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("run").alias("_runs"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """The same rows and columns, with repeated passages left only where they come first."""
-    repeats, columns = _repeats(docs), docs.columns
+    repeats, columns = result_only(lambda: _repeats(docs), "repeats"), docs.columns
     same = F.coalesce("doc_id", F.lit(NO_ID)) == F.col("_doc")
     losing = id_side(repeats.select("_doc"))
     touched = docs.join(losing, same, "left_semi").join(repeats, same)
