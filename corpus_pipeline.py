@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import decontamination, sentence_pieces, shingle_join, substring_dedup, text_quality
-from emporium.llm.scratch import id_side, stored
+from emporium.llm.scratch import id_side, result_only, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -59,8 +59,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The token ids of the documents that all stages keep."""
-    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, source_dir), name.replace(" ", "-"))
-    return docs
+    """The token ids of the documents that all stages keep. Only these stay on disk."""
+
+    def last_stage() -> DataFrame:
+        docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        return docs
+
+    return result_only(last_stage, "token-ids")
