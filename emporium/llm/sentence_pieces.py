@@ -29,7 +29,7 @@ SPACE = "▁"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 NO_PAIR = np.iinfo(np.int32).max
 #: Segments a worker remembers between batches, to bound its memory.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
