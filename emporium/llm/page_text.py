@@ -1,21 +1,28 @@
 """The main text of web pages, without what the pages of a site have in common.
 
-One pass parses each page into blocks of text. Every container element outside the article is
-hashed with all it holds, and the hashes are counted per host over different pages: a subtree that
-recurs on many of them belongs to the site's template, and its blocks go. Templates also hold parts
-that change from page to page, such as adverts; elements that say by their tag, role or class
-what they are go as well. Where a page marks its article, only the article's blocks count as text.
-Layout around an article may have a telling class too: the article in it stays, unless the page has another.
+One pass parses each page into blocks of text and hashes every container element with the text that it
+holds. The hashes are counted per host over different pages: a subtree that recurs on many of them
+belongs to the site's template, and its blocks go, inside the article as well as around it. If what recurs is
+the larger part of an article, the article itself was copied, and stays whole.
+
+Some parts of a page change from one page to the next, such as menus, adverts and comments. They go by their tag or role,
+or if all words of a class or id name such a part. Where a page marks its article, only the article's
+blocks count as text. Layout around an article may have a telling class too: the article in it stays, unless the page
+has another.
 
 Null and empty pages have an empty text. Broken markup is read as browsers do: open elements end
-with the page. Repeated pages count once for their host and each have their own row.
+with the page. Time and memory grow with a page's length, however deep its elements nest. Repeated pages
+count once for their host and each have their own row; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -46,13 +53,14 @@ NOT_TEXT = set(
 CONTAINERS = set("div section nav header footer aside ul ol dl table form center fieldset details figure".split())
 ARTICLE = {"article", "main"}
 ROLES = set("navigation banner contentinfo complementary search form menu menubar dialog alert alertdialog".split())
-#: Words in a class or id that name parts of a page other than its article.
-PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|cookies?"
-    r"|consent|gdpr|notice|popup|modal|overlay|newsletter|subscri\w+|share|sharing|social|comments?|disqus|replies|respond"
-    r"|related|recommended|widget|login|signup|masthead|skip)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Words that name parts of a page other than its article, and words that say nothing beside them. A class or id tells
+#: if it holds one of the first and no others: "comments-area" does, "share-price" doesn't.
+PARTS = set(
+    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb"
+    " breadcrumbs sidebar footer cookie cookies consent gdpr notice popup modal overlay newsletter subscribe share sharing social"
+    " comment comments disqus replies respond related recommended login signup masthead skip".split()
 )
+BESIDE = set("area bar block box buttons container form icons left links list main right section site slot top unit wrap wrapper".split())
 #: Elements that end when one of these begins.
 ENDS = {
     "p": set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()),
@@ -66,37 +74,54 @@ ENDS = {
 }
 
 
+@lru_cache(maxsize=10_000)
+def names_part(names: str) -> bool:
+    """Whether one of these classes or ids names a part of the page other than its article."""
+    words = [set(re.split("[-_]+", name)) for name in names.lower().split()]
+    return any(w & PARTS and w <= PARTS | BESIDE for w in words)
+
+
+SUBTREE = pa.struct([("subtree", pa.int64()), ("first", pa.int32()), ("end", pa.int32()), ("inside", pa.bool_())])
+
+
 class Element:
-    __slots__ = ("article", "digest", "gone", "tag")
+    __slots__ = ("article", "digest", "first", "gone", "tag")
 
-    def __init__(self, tag: str, gone: int, article: int) -> None:
-        self.tag, self.gone, self.article = tag, gone, article
-        self.digest = xxhash.xxh3_64(tag) if tag in CONTAINERS else None
+    def __init__(self, tag: str, gone: int, article: int, first: int) -> None:
+        self.tag, self.gone, self.article, self.first = tag, gone, article, first
+        self.digest = xxhash.xxh3_64(tag) if tag in CONTAINERS and not gone else None
+
+
+#: A container's hash, its first block, the one after its last, and whether it stands in an article.
+Subtree = tuple[int, int, int, bool]
 
 
 class PageParser(HTMLParser):
-    """Collects blocks (text, what marks it as article, places of the containers around it) and the containers' hashes."""
+    """Collects blocks (text, what marks it as article) and the containers that hold any."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = []
-        self.around: list[int] = []
-        self.subtrees: list[int | None] = []
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
+        self.tags: Counter[str] = Counter()
+        #: Places in `open` of the elements that aren't inline, and the containers among them.
+        self.outline: list[int] = []
+        self.around: list[Element] = []
+        self.subtrees: list[Subtree] = []
+        self.blocks: list[tuple[str, int]] = []
         self.pieces: list[str] = []
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.pieces).split())
-        self.pieces.clear()
-        if text and not (self.open and self.open[-1].gone):
-            self.blocks.append((text, self.open[-1].article if self.open else 0, tuple(self.around)))
+        if self.pieces:
+            text = " ".join("".join(self.pieces).split())
+            self.pieces.clear()
+            if text:
+                self.blocks.append((text, self.open[-1].article if self.open else 0))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
-            inner = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag not in INLINE), None)
-            if inner is not None and tag in ENDS.get(self.open[inner].tag, ()):
-                self.close_from(inner)
+            if self.outline and tag in ENDS.get(self.open[self.outline[-1]].tag, ()):
+                self.close_from(self.outline[-1])
         elif tag == "br":
             self.pieces.append(" ")
         if tag in VOID:
@@ -109,76 +134,104 @@ class PageParser(HTMLParser):
             gone = 0 if gone == BY_NAME else gone
         if tag in NOT_TEXT or (tag == "header" and not article) or "hidden" in named or (named.get("role") or "").lower() in ROLES:
             gone = BY_KIND
-        elif not gone and tag not in ARTICLE | {"html", "body"} and any(PARTS.search(named.get(key) or "") for key in ("class", "id")):
+        elif not gone and tag not in ARTICLE | {"html", "body"} and any(names_part(named.get(key) or "") for key in ("class", "id")):
             gone = BY_NAME
-        self.open.append(element := Element(tag, gone, article))
+        element = Element(tag, gone, article, len(self.blocks))
+        if tag not in INLINE:
+            self.outline.append(len(self.open))
         if element.digest is not None:
-            self.around.append(len(self.subtrees))
-            self.subtrees.append(None)
+            self.around.append(element)
+        self.open.append(element)
+        self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag), None)
-        if at is not None:
-            if tag not in INLINE:
-                self.end_block()
+        if self.tags[tag]:
+            at = len(self.open) - 1
+            while self.open[at].tag != tag:
+                at -= 1
             self.close_from(at)
 
     def close_from(self, at: int) -> None:
-        if any(e.tag not in INLINE for e in self.open[at:]):
+        if self.outline and self.outline[-1] >= at:
             self.end_block()
         while len(self.open) > at:
             element = self.open.pop()
+            self.tags[element.tag] -= 1
+            if element.tag not in INLINE:
+                self.outline.pop()
             if element.digest is not None:
+                self.around.pop()
                 value = element.digest.intdigest()
-                place = self.around.pop()
-                if not element.article:
-                    self.subtrees[place] = value - (1 << 63)
-                if outer := next((e.digest for e in reversed(self.open) if e.digest is not None), None):
-                    outer.update(value.to_bytes(8, "little"))
+                if element.first < len(self.blocks):
+                    self.subtrees.append((value - (1 << 63), element.first, len(self.blocks), element.article > 0))
+                if self.around:
+                    self.around[-1].digest.update(value.to_bytes(8, "little"))
 
     def handle_data(self, data: str) -> None:
         if not self.open or not self.open[-1].gone:
             self.pieces.append(data)
-        digest = next((e.digest for e in reversed(self.open) if e.digest is not None), None)
-        if digest is not None:
-            digest.update(data.encode("utf-8", "replace"))
+            if self.around:
+                self.around[-1].digest.update(data.encode("utf-8", "replace"))
 
 
-def parse(html: str) -> tuple[list[str], list[list[int]], list[int]]:
-    """The page's blocks of text, the hashes of the containers around each, and those of all containers."""
+def parse(html: str) -> tuple[list[str], list[Subtree]]:
+    """The page's blocks of text, and the containers, with their places among these blocks."""
     page = PageParser()
     page.feed(html)
     page.close()
     page.end_block()
     page.close_from(0)
     # The best mark and the next one stay: without <article>, rescued ones are as good as <main> or unmarked text.
-    least = max((article for _, article, _ in page.blocks), default=0) - 1
-    kept = [(text, around) for text, article, around in page.blocks if article >= least]
-    hashes = [[page.subtrees[i] for i in around if page.subtrees[i] is not None] for _, around in kept]
-    return [text for text, _ in kept], hashes, sorted({x for x in page.subtrees if x is not None})
+    least = max((article for _, article in page.blocks), default=0) - 1
+    before = list(accumulate((article >= least for _, article in page.blocks), initial=0))
+    subtrees = [(value, before[first], before[end], inside) for value, first, end, inside in page.subtrees]
+    return [text for text, article in page.blocks if article >= least], subtrees
+
+
+def without(blocks: list[str], spans: list[tuple[int, int]]) -> list[str]:
+    kept, at = [], 0
+    for first, end in sorted(spans):
+        kept += blocks[at:first]
+        at = max(at, end)
+    return kept + blocks[at:]
+
+
+def cut_template(blocks: list[str], template: list[dict]) -> list[str]:
+    """The blocks outside the template's subtrees. A copied article, most of which recurs, loses nothing inside."""
+    around = without(blocks, [(s["first"], s["end"]) for s in template if not s["inside"]])
+    kept = without(blocks, [(s["first"], s["end"]) for s in template])
+    return kept if 2 * sum(map(len, kept)) >= sum(map(len, around)) else around
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Rows (page_id, url, text, n_chars), one for each page."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = [parse(html or "") for html in batch.column("html").to_pylist()]
-            whole = pa.array([xxhash.xxh3_64_intdigest("\n".join(f[0])) - (1 << 63) for f in found], pa.int64())
-            blocks, around, subtrees = zip(*found, strict=True)
+            whole = [xxhash.xxh3_64_intdigest("\n".join([*f[0], repr(f[1])]).encode("utf-8", "replace")) - (1 << 63) for f in found]
+            subtrees = [[dict(zip(SUBTREE.names, s, strict=True)) for s in f[1]] for f in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), batch.column("host"), whole, pa.array(blocks, pa.list_(pa.string())),
-                 pa.array(around, pa.list_(pa.list_(pa.int64()))), pa.array(subtrees, pa.list_(pa.int64()))],
-                ["page_id", "url", "host", "page", "blocks", "around", "subtrees"],
+                [batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(whole, pa.int64()),
+                 pa.array([f[0] for f in found], pa.list_(pa.string())), pa.array(subtrees, pa.list_(SUBTREE))],
+                ["page_id", "url", "host", "page", "blocks", "subtrees"],
             )
 
-    schema = "page_id long, url string, host string, page long, blocks array<string>, around array<array<long>>, subtrees array<long>"
-    rows = stored(pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html").mapInArrow(run, schema), "page-blocks")
-    # A page's text can only change if a container outside the article holds some of it.
-    open_text = F.exists("around", lambda hashes: F.size(hashes) > 0)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            pairs = zip(batch.column("blocks").to_pylist(), batch.column("template").to_pylist(), strict=True)
+            texts = pa.array(["\n".join(cut_template(*pair)) for pair in pairs], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), texts], ["page_id", "url", "text"])
+
+    schema = (
+        "page_id long, url string, host string, page long, blocks array<string>,"
+        " subtrees array<struct<subtree:long,first:int,end:int,inside:boolean>>"
+    )
+    rows = stored(pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html").mapInArrow(read, schema), "page-blocks")
+    subtrees = rows.select("host", "page", F.inline("subtrees"))
     sizes = rows.groupBy("host").agg(F.count_distinct("page").alias("all_pages"))
     recurring = (
-        rows.select("host", "page", F.explode("subtrees").alias("subtree"))
+        subtrees.select("host", "page", "subtree")
         .distinct()
         .groupBy("host", "subtree")
         .agg(F.count("*").alias("pages"))
@@ -188,18 +241,13 @@ def main_text(pages: DataFrame) -> DataFrame:
         .select("host", "subtree")
     )
     template = (
-        rows.where(open_text)
-        .select("host", "page", F.explode(F.array_distinct(F.flatten("around"))).alias("subtree"))
-        .distinct()
+        subtrees.where("first < end")
         .join(recurring, ["host", "subtree"])
         .groupBy("host", "page")
-        .agg(F.collect_set("subtree").alias("template"))
-    )
-    kept = F.filter("blocks", lambda text, i: ~F.arrays_overlap(F.get("around", i), "template"))
-    whole = rows.where(~open_text).select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
-    cut = (
-        rows.where(open_text)
-        .join(template, ["host", "page"], "left")
-        .select("page_id", "url", F.array_join(F.when(F.col("template").isNull(), F.col("blocks")).otherwise(kept), "\n").alias("text"))
+        .agg(F.collect_set(F.struct("first", "end", "inside")).alias("template"))
     )
-    return whole.unionAll(cut).withColumn("n_chars", F.length("text").cast("long"))
+    # Only pages with containers around some of their text can lose any.
+    may_lose = F.exists("subtrees", lambda s: s["first"] < s["end"])
+    whole = rows.where(~may_lose).select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
+    held = rows.where(may_lose).join(template, ["host", "page"], "left").select("page_id", "url", "blocks", F.coalesce("template", F.array()).alias("template"))
+    return whole.unionAll(held.mapInArrow(cut, "page_id long, url string, text string")).withColumn("n_chars", F.length("text").cast("long"))

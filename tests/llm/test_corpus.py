@@ -255,6 +255,41 @@ def test_an_article_on_some_pages_of_a_large_site_stays(spark):
     assert found == {i: f"{'Copied article' if i < 10 else f'Article {i}'}\nPage {i}" for i in range(100)}
 
 
+def test_boxes_that_recur_inside_articles_go(spark):
+    """The box has no telling class. One host has it on all pages, the other on one; ten pages of the third are copies of an article."""
+    page = "<article><h1>Title {0}</h1><p>A text of its own, number {0}, with many words</p><div class='x1'>Follow the <b>site</b></div></article>"
+    copy = "<article><h1>{}</h1><section>This article was copied to all pages</section></article>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(12)] + [(20, "http://b.example/", page.format(20))]
+    rows += [(30 + i, f"http://c.example/{i}", copy.format(i)) for i in range(12)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    own = "Title {0}\nA text of its own, number {0}, with many words"
+    assert found == (
+        {i: own.format(i) for i in range(12)}
+        | {20: own.format(20) + "\nFollow the site"}
+        | {30 + i: f"{i}\nThis article was copied to all pages" for i in range(12)}
+    )
+
+
+def test_classes_tell_only_by_all_their_words():
+    def text(html):
+        return page_text.parse(html)[0]
+
+    assert text("<main><div class='elementor-widget'><p>Whole article</p></div></main>") == ["Whole article"]
+    assert text("<article><section id='related-work'>A</section><div class='share-price'>B</div></article>") == ["A", "B"]
+    assert text("<article>A<div class='x comments-area'>B</div><div id='cookie_notice'>C</div></article>") == ["A"]
+    assert text("<article><p>A <span hidden>B</p></article>") == ["A"]
+
+
+def test_deeply_nested_pages_take_linear_time():
+    for tag in ("div", "b"):
+        blocks, subtrees = page_text.parse(f"<{tag}>" * 300_000 + "text" + "</i>" * 300_000)
+        assert blocks == ["text"] and len(subtrees) == (300_000 if tag == "div" else 0)
+
+
+def test_no_pages(spark):
+    assert page_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_urls_by_rule_and_template(spark):
     rows = [(i, f"http://H.Example.org/bad/{i}", True if i % 2 else None) for i in range(200)]
     rows += [(1000 + i, f"http://h.example.org/good/{i}?q", False if i % 2 else None) for i in range(200)]
