@@ -1,10 +1,11 @@
 """Judging urls by rules and by a tree of path templates.
 
 Each host has a tree of path segments. Numbers become a sign for any number at once. Then,
-level by level, segments with few urls become a wildcard, and so do branches whose labelled
-share of bad pages doesn't differ from their parent's: they say nothing that the parent doesn't.
-What remains are templates. A template is blocked if its share of bad pages, smoothed towards
-the share over all labels, exceeds a limit. A rule that fits a url overrides its template.
+level by level, branches merge into a wildcard if they say nothing that their siblings don't: neither a branch as a
+whole nor anything below it has a labelled share of bad pages that differs from that of the same place under all siblings.
+What remains are templates. A template is blocked if its share of bad pages exceeds a limit. The share is smoothed towards
+that of the template above it, and a host's towards the share over all labels, so that a few labels free or block
+no section by themselves. A rule that fits a url overrides its template.
 
 Urls without `://`, and null urls, have an empty host and path; they share one template. Repeated
 rows are judged alike, an empty table gives an empty result, and no column but those asked for is read.
@@ -24,9 +25,9 @@ from .scratch import stored
 LEVELS = 4
 #: A segment can only stay as it is if it has so many urls, however many its parent has.
 LEAST_URLS = 20
-#: Standard errors by which a branch's share of bad pages must differ from its parent's.
+#: Standard errors by which a branch's share of bad pages must differ from its siblings'.
 DIFFERS = 3.0
-#: Labels that the overall share of bad pages counts for in each template, and the limit.
+#: Labels that the share above counts for in each branch and template, and the limit.
 PRIOR_LABELS, MOST_BAD = 10.0, 0.5
 
 ANY = "*"
@@ -61,31 +62,56 @@ def path_shape(path: Column) -> Column:
     return F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "0"), "/", LEVELS)
 
 
+COUNTS = ("n", "labelled", "bad")
+
+
+def smoothed(bad: Column, labelled: Column, above: Column) -> Column:
+    return (bad + PRIOR_LABELS * above) / (labelled + PRIOR_LABELS)
+
+
+def telling_branches(tree: DataFrame, level: int) -> DataFrame:
+    """The (template, segment) that differ from their siblings, as a whole or in some place below."""
+    below = F.transform(F.sequence(F.lit(0), F.size("shape") - level - 1), lambda size: F.slice("shape", level + 2, size))
+    places = (
+        tree.where(F.size("shape") > level)
+        .select("template", "segment", F.explode(below).alias("below"), *COUNTS)
+        .groupBy("template", "segment", "below")
+        .agg(*[F.sum(c).alias(c) for c in COUNTS])
+        .where("labelled > 0")
+    )
+    siblings = places.groupBy("template", "below").agg((F.sum("bad") / F.sum("labelled")).alias("usual"))
+    share = smoothed(F.col("bad"), F.col("labelled"), F.col("usual"))
+    error = F.sqrt(share * (1 - share) / (F.col("labelled") + PRIOR_LABELS))
+    return (
+        places.where(F.col("n") >= LEAST_URLS)
+        .join(siblings, ["template", "below"])
+        .where(F.abs(share - F.col("usual")) > DIFFERS * error)
+        .select("template", "segment")
+        .distinct()
+    )
+
+
 def template_tree(shapes: DataFrame) -> DataFrame:
-    """The template of each (host, shape), from rows that also have n, labelled and bad counts."""
-    totals = [F.sum(c).alias(c) for c in ("n", "labelled", "bad")]
-    tree = shapes.withColumn("template", F.array(F.col("host")))
+    """The template of each (host, shape) and its share of bad pages, from rows that also have n, labelled and bad counts."""
+    overall = shapes.agg(F.coalesce(F.sum("bad") / F.sum("labelled"), F.lit(0.0)).alias("bad_share"))
+    tree = with_shares(shapes.withColumn("template", F.array("host")).join(F.broadcast(overall)), F.lit(True))  # overall is one row
     for level in range(LEVELS):
         tree = tree.withColumn("segment", F.get("shape", F.lit(level)))
-        parents = tree.groupBy("template").agg(*[t.alias(f"all_{c}") for t, c in zip(totals, ("n", "labelled", "bad"), strict=True)])
-        branches = tree.where("segment IS NOT NULL").groupBy("template", "segment").agg(*totals).join(parents, "template")
-        rate = F.col("all_bad") / F.col("all_labelled")
-        error = F.sqrt(rate * (1 - rate) / F.col("labelled"))
-        differs = F.abs(F.col("bad") / F.col("labelled") - rate) > DIFFERS * error
-        own = (F.col("labelled") > 0) & (F.col("n") >= LEAST_URLS) & differs
-        named = branches.where(F.coalesce(own, F.lit(False))).select("template", "segment", F.col("segment").alias("name"))
-        step = F.when(F.col("segment").isNull(), F.array().cast("array<string>")).otherwise(
-            F.array(F.coalesce("name", F.lit(ANY)))
-        )
-        tree = stored(
-            tree.join(named, ["template", "segment"], "left")
-            .withColumn("template", F.concat("template", step))
-            .drop("segment", "name"),
-            "url-tree",
-        )
+        named = telling_branches(tree, level).withColumn("name", F.col("segment"))
+        step = F.when(F.col("segment").isNull(), F.array().cast("array<string>")).otherwise(F.array(F.coalesce("name", F.lit(ANY))))
+        merged = tree.join(named, ["template", "segment"], "left").withColumn("template", F.concat("template", step)).drop("segment", "name")
+        tree = with_shares(merged, F.size("shape") >= level)  # paths that ended before have their share
     return tree
 
 
+def with_shares(tree: DataFrame, changed: Column) -> DataFrame:
+    """The rows with their template's share of bad pages, smoothed towards the share that they had."""
+    tree = stored(tree, "url-tree")
+    totals = tree.groupBy("template").agg(F.sum("bad").alias("all_bad"), F.sum("labelled").alias("all_labelled"))
+    share = smoothed(F.col("all_bad"), F.col("all_labelled"), F.col("bad_share"))
+    return tree.join(totals, "template").withColumn("bad_share", F.when(changed, share).otherwise(F.col("bad_share"))).drop("all_bad", "all_labelled")
+
+
 def judge_urls(pages: DataFrame, rules: Rules, *, keep: Sequence[str] = ("page_id",), bad: str = "bad") -> DataFrame:
     """Rows (keep..., host, path, rule, template, bad_share, verdict), one for each row of pages.
 
@@ -99,11 +125,7 @@ def judge_urls(pages: DataFrame, rules: Rules, *, keep: Sequence[str] = ("page_i
         ),
         "url-shapes",
     )
-    tree = template_tree(shapes)
-    overall = tree.agg(F.coalesce(F.sum("bad") / F.sum("labelled"), F.lit(0.0)).alias("overall"))
-    share = (F.sum("bad") + PRIOR_LABELS * F.first("overall")) / (F.sum("labelled") + PRIOR_LABELS)
-    shares = tree.join(F.broadcast(overall)).groupBy("template").agg(share.alias("bad_share"))  # overall is one row
-    judged = tree.select("host", "shape", "template").join(shares, "template")
+    judged = template_tree(shapes).select("host", "shape", "template", "bad_share")
     return (
         urls.join(judged, ["host", "shape"], "left")
         .withColumn("match", match_rules(F.col("host"), F.col("path"), rules))

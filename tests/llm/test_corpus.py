@@ -309,6 +309,30 @@ def test_a_bad_section_of_a_large_host_is_blocked(spark):
     assert {r.page_id for r in found if r.verdict == "block"} == set(range(7, 4500, 150))
 
 
+def judged(spark, rows):
+    found = url_templates.judge_urls(spark.createDataFrame(rows, "page_id long, url string, bad boolean"), []).collect()
+    assert len(found) == len(rows)
+    return {r.page_id for r in found if r.verdict == "block"}
+
+
+def test_one_good_label_frees_no_section(spark):
+    rows = [(i, f"http://bad.example/main/{i}", True) for i in range(2000)]
+    rows += [(3000 + i, f"http://bad.example/part/{i}", False if i == 0 else None) for i in range(40)]
+    rows += [(5000 + i, f"http://good.example/{i}", False) for i in range(9000)]
+    assert judged(spark, rows) == {*range(2000), *range(3000, 3040)}
+
+
+def test_sections_that_differ_only_below_stay_apart(spark):
+    """Both sections, and both names below them, have as many good pages as bad ones."""
+    kinds = [("a/x", False), ("b/y", False), ("a/y", True), ("b/x", True)]
+    rows = [(i, f"http://site.example/{kinds[i % 4][0]}/{i}", kinds[i % 4][1]) for i in range(400)]
+    assert judged(spark, rows) == {i for i in range(400) if i % 4 > 1}
+
+
+def test_no_urls(spark):
+    assert judged(spark, []) == set()
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, empty):
     from pyspark.sql import functions as F
 
