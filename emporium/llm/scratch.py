@@ -59,6 +59,14 @@ def delete_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A column name like this one that the table doesn't have."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 #: Ids that a broadcast may hold: about 64 MB on each executor.
 MOST_BROADCAST = 2_000_000
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .expressions import SPACES, bind, words
-from .scratch import id_side, stored
+from .scratch import id_side, stored, unused_name
 
 #: Base rules: fewest words, and the most words in repeated windows, in percent.
 FEWEST_WORDS, MOST_REPEATED = 50, 50
@@ -177,5 +177,6 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns."""
-    failed = stored(judge_quality(docs).where("NOT kept").select(F.col("row_key").alias("_key")).distinct(), "failed")
-    return docs.join(id_side(failed), F.xxhash64("doc_id", "text") == F.col("_key"), "left_anti")
+    key = unused_name(docs, "row_key")
+    failed = stored(judge_quality(docs).where("NOT kept").select(F.col("row_key").alias(key)).distinct(), "failed")
+    return docs.join(id_side(failed), F.xxhash64("doc_id", "text") == F.col(key), "left_anti")

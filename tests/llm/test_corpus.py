@@ -197,6 +197,18 @@ def test_passages_go_as_an_all_pairs_search_says(spark, monkeypatch):
         assert {r.doc_id: r.text for r in substring_dedup.remove_repeated_passages(rows).collect()} == expected
 
 
+def test_passages_go_up_to_their_last_clause(spark):
+    """Clauses of one to twelve words, or Chinese sentences without spaces; extra columns are named like the operator's own."""
+    def passage():
+        return "".join(" ".join(RANDOM.choices(WORDS, k=RANDOM.choice((1, 2, 5, 12)))) + RANDOM.choice((", ", ". ")) for _ in range(16))
+
+    shared = [passage() for _ in range(30)]
+    shared.append("".join("".join(chr(RANDOM.randint(0x4E00, 0x9000)) for _ in range(20)) + "。" for _ in range(10)))
+    rows = [(i + 100 * copy, f"Begin {i} {copy}. {text}end {i} {copy}.", 1, 2) for i, text in enumerate(shared) for copy in (0, 1)]
+    found = {r.doc_id: r.text for r in substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, doc int, runs int")).collect()}
+    assert found == {i: text if i < 100 else f"Begin {i - 100} 1. end {i - 100} 1." for i, text, _, _ in rows}
+
+
 def test_edit_distance_equals_the_table():
     def table(item, text):
         row = [0] * (len(text) + 1)
