@@ -7,8 +7,8 @@ works on groups in place of documents:
 1. Documents with equal sets form a class, and classes with equal prefixes and sizes a group.
 2. In the list of groups of each prefix shingle, the group closest to the list's common text is
    compared with all others. Most members of large groups of copies are connected after that.
-3. What is not connected yet is compared with all groups in its lists that belong to other
-   components, and with the rest of its own group if that fell into several. Together, both steps
+3. What is not connected yet is compared with the groups in its lists that belong to other
+   components and have a fitting size, and with the rest of its own group if that fell into several. Together, both steps
    find every link that can change a component.
 
 Group pairs pass by their sizes and by the places of the shared shingle; those that do are
@@ -219,6 +219,25 @@ def _mixed_lists(lists: DataFrame) -> DataFrame:
     return lists.join(mixed.select("shingle", F.col("largest.root").alias("largest")), "shingle")
 
 
+def _candidates(lists: DataFrame, percent: int) -> DataFrame:
+    """The pairs (part, other) of different components that share a list and can be similar.
+
+    A list's different sizes and places are paired first. Members meet only where theirs fit, so that a list of
+    many texts with the same common words, none of which can link, costs no more than its length.
+    """
+    values = ["shingle", "n", "place"]
+    some = lists.where("root != largest")
+    fitting = (
+        some.select(*values).distinct().alias("a").join(lists.select(*values).distinct().alias("b"), "shingle").where(_can_link(percent))
+        .select("shingle", "a.n", "a.place", F.col("b.n").alias("other_n"), F.col("b.place").alias("other_place"))
+    )
+    others = lists.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("n", "place", "root")], F.col("part").alias("other"))
+    return (
+        some.join(stored(fitting, "fitting-sizes"), values).join(others, ["shingle", "other_n", "other_place"])
+        .where("root != other_root").select("part", "other").distinct()
+    )
+
+
 def _components_of(docs: DataFrame, width: int, percent: int) -> DataFrame:
     rows = result_only(lambda: _prefixes(docs, width, percent), "shingle-prefixes")
     same = ["n", "sum", "squares"]
@@ -253,11 +272,7 @@ def _components_of(docs: DataFrame, width: int, percent: int) -> DataFrame:
     own = parts.join(split, "group").select(F.col("group").alias("shingle"), F.lit(0).alias("place"), F.col("n").cast("int").alias("n"), "part", "root")
     own_lists = shared.join(parts.drop("n"), "group").select("shingle", "place", "n", "part", "root").unionAll(own)
     lists = result_only(lambda: _mixed_lists(own_lists), "shingle-lists")
-    far = (
-        lists.where("root != largest").alias("a").join(lists.alias("b"), "shingle")
-        .where((F.col("a.root") != F.col("b.root")) & _can_link(percent))
-        .select(F.col("a.part").alias("part"), F.col("b.part").alias("other")).distinct()
-    )
+    far = _candidates(lists, percent)
     others = members.select(F.col("part").alias("other"), F.col("node").alias("v"))
     far = far.join(members, "part").join(others, "other").select(F.col("node").alias("u"), "v")
     rest = result_only(lambda: _links(docs, far, classes, width, percent), "links")
