@@ -29,5 +29,6 @@ def greatest_before(rows: DataFrame, number: str, order: list[str], value: str,
     earlier = F.max("_top").over(until(Window.partitionBy("_block").orderBy("_range")))
     ranges = ranges.withColumn("_earlier", earlier).join(blocks, "_block", "left").select("_range", "_earlier", "_earlier_blocks")
     own = F.max(value).over(until(Window.partitionBy("_range").orderBy(*order)))
-    found = cut.drop("_block").withColumn("_own", own).join(ranges, "_range")
+    # Rows may look few by their files' size; ranges are never more than rows, so both are sorted.
+    found = cut.drop("_block").withColumn("_own", own).hint("merge").join(ranges, "_range")
     return found.withColumn("before", F.greatest("_own", "_earlier", "_earlier_blocks")).drop("_range", "_own", "_earlier", "_earlier_blocks")

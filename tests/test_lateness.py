@@ -78,3 +78,10 @@ def test_windows_with_late_events_are_put_right(spark, tolerated_s):
     commits = DayStore(spark, root).number
     assert queries.visitor_stats_late(spark, source, tolerated_s).count() == got.count()
     assert DayStore(spark, root).number == commits  # the second repair changed nothing
+
+
+def test_rows_are_never_sent_to_all_tasks(spark, tmp_path):
+    """Files of well compressed rows (made up) look small enough to be gathered in one place, and are not."""
+    spark.sql("SELECT id, timestamp_seconds(id) AS event_time, timestamp_seconds(id) AS arrival FROM range(1000)").write.parquet(str(tmp_path / "rows"))
+    plan = lateness.late_rows(spark.read.parquet(str(tmp_path / "rows")), "20 seconds")._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" in plan and not [x for x in plan.splitlines() if "BroadcastHashJoin [batch" in x or "BroadcastHashJoin [_range" in x]
