@@ -1,8 +1,4 @@
-"""Per-key state functions for `applyInPandasWithState`.
-
-They see only the rows of one key in one micro-batch, sort them by arrival, and keep a
-few scalars of state per key; per-row work is plain pandas on one Arrow batch.
-"""
+"""What the streaming jobs do in Python on executors: Arrow tables in, Arrow tables out."""
 
 from __future__ import annotations
 
@@ -10,6 +6,33 @@ import datetime as _dt
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+
+#: Rows that are gathered before they are cut down again.
+GATHERED = 100_000
+
+
+def _first_of_each(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([("received_at", "ascending"), ("log_id", "ascending")])
+    numbered = rows.select(["mid", "visit_date"]).append_column("row", pa.array(range(len(rows)), pa.int64()))
+    return rows.take(numbered.group_by(["mid", "visit_date"]).aggregate([("row", "min")])["row_min"])
+
+
+def first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first arriving row of each device and day, of all rows of a task.
+
+    Rows are cut down whenever as many have come as were left the last time, so that each is sorted only a few times.
+    """
+    kept, size, left = [], 0, 0
+    for batch in batches:
+        kept.append(pa.Table.from_batches([batch]))
+        size += len(batch)
+        if size > max(GATHERED, 2 * left):
+            kept = [_first_of_each(pa.concat_tables(kept))]
+            size = left = len(kept[0])
+    if kept:
+        yield from _first_of_each(pa.concat_tables(kept)).to_batches()
+
 
 _OFFSET_MS = 8 * 3600 * 1000
 _DAY_MS = 86_400_000
@@ -39,37 +62,3 @@ def repair_new_flag(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
         state.update((int(first_day),))
     pdf["is_new"] = flags
     yield pdf
-
-
-def first_entry_per_day(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """For one device, emit the first arriving session entry of each day once.
-
-    State is the set of days already emitted; a day is forgotten once event time has
-    passed its end plus the tolerated lateness (`expire_ms`), and the whole state goes
-    when the device has been quiet that long.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    emitted = {}
-    if state.exists and state.get[0]:
-        for item in state.get[0].split(","):
-            day, expire = item.split(":")
-            emitted[int(day)] = int(expire)
-    pdf = pdf.sort_values(["received_at", "log_id"], kind="stable")
-    firsts = pdf.drop_duplicates("vday", keep="first")
-    new = firsts[~firsts["vday"].isin(list(emitted))]
-    for day, expire in zip(new["vday"], new["expire_ms"]):
-        emitted[int(day)] = int(expire)
-    watermark = state.getCurrentWatermarkMs()
-    emitted = {d: e for d, e in emitted.items() if e > watermark}
-    if emitted:
-        state.update((",".join(f"{d}:{e}" for d, e in sorted(emitted.items())),))
-        state.setTimeoutTimestamp(max(max(emitted.values()), watermark + 1))
-    else:
-        state.remove()
-    if not new.empty:
-        yield new.drop(columns=["received_at", "expire_ms", "event_time", "vday"])

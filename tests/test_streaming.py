@@ -251,3 +251,16 @@ def test_unmatched_payments_survive_a_restart(spark, tmp_path):
     later = [*order(8, "2024-03-06 08:00:00"), payment(8, 8, "2024-03-06 08:10:00")]
     assert changes(*later) == [2, 3]
     assert changes(*order(7, "2024-03-06 09:00:00")) == [2, 3]
+
+
+def test_first_arrivals_of_many_arrow_batches(monkeypatch):
+    import pyarrow as pa
+
+    from emporium.streaming import state
+
+    monkeypatch.setattr(state, "GATHERED", 3)
+    rows = [{"mid": m, "visit_date": d, "received_at": 100 - i, "log_id": i} for i, (m, d) in enumerate([("a", 1), ("b", 1), (None, 1), ("a", 2)] * 5)]
+    batches = [pa.RecordBatch.from_pylist(rows[i:i + 2]) for i in range(0, 20, 2)]
+    found = [r for b in state.first_arrivals(iter(batches)) for r in b.to_pylist()]
+    assert sorted(r["log_id"] for r in found) == [16, 17, 18, 19]
+    assert list(state.first_arrivals(iter([]))) == []
