@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 
 #: Rows that are gathered before they are cut down again.
@@ -32,33 +30,3 @@ def first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             size = left = len(kept[0])
     if kept:
         yield from _first_of_each(pa.concat_tables(kept)).to_batches()
-
-
-_OFFSET_MS = 8 * 3600 * 1000
-_DAY_MS = 86_400_000
-_EPOCH = _dt.date(1970, 1, 1)
-
-
-def _local_days(ts: pd.Series) -> pd.Series:
-    return ((ts.astype("float64") + _OFFSET_MS) // _DAY_MS)
-
-
-def repair_new_flag(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Arrival-order new-visitor repair for one device.
-
-    The first arriving event flagged '1' fixes the device's first day (kept for ever);
-    a later '1' on another day becomes '0'. Other flags pass unchanged.
-    """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["received_at", "log_id"], kind="stable").reset_index(drop=True)
-    first_day = state.get[0] if state.exists else None
-    days = _local_days(pdf["ts"])
-    flags = pdf["is_new"].copy()
-    ones = (flags == "1") & days.notna()
-    if first_day is None and ones.any():
-        first_day = int(days[ones].iloc[0])
-    if first_day is not None:
-        flags[ones & (days != first_day)] = "0"
-        state.update((int(first_day),))
-    pdf["is_new"] = flags
-    yield pdf

@@ -253,6 +253,29 @@ def test_unmatched_payments_survive_a_restart(spark, tmp_path):
     assert changes(*order(7, "2024-03-06 09:00:00")) == [2, 3]
 
 
+def test_log_streams_call_nothing_for_each_device(spark, tmp_path):
+    """Made-up log lines. The state is that of built-in operators, so its cost doesn't follow the number of devices."""
+    src, paths = str(tmp_path / "in"), jobs.StreamPaths(str(tmp_path / "out"))
+    arrive(spark, src, [(i, dt.datetime(2024, 3, 6, 12), page(f"m{i}", DAY1 + i, "1")) for i in range(20)])
+    queries = jobs.run_log_split(spark, src, paths)[:1] + jobs.run_unique_visits(spark, paths)
+    assert {o["operatorName"] for q in queries for o in q.lastProgress["stateOperators"]} == {"dedupeWithinWatermark", "dedupe"}
+    assert jobs.read_output(spark, paths, "unique_visits").count() == 20
+
+
+def test_first_days_are_known_over_many_batches(spark, tmp_path, monkeypatch):
+    """Made-up log lines: devices first seen in different batches, some of which put all first days together."""
+    monkeypatch.setattr(jobs, "BATCHES_TOGETHER", 2)
+    src, paths = str(tmp_path / "in"), jobs.StreamPaths(str(tmp_path / "out"))
+    for i in range(6):
+        at = dt.datetime(2024, 3, 6, 12, i)
+        again = [(100 * i + j, at, page(f"m{j}", DAY1 + i * DAY, "1")) for j in range(i)]
+        arrive(spark, src, [(100 * i + 99, at, page(f"m{i}", DAY1 + i * DAY, "1")), *again])
+    jobs.run_log_split(spark, src, paths, max_files=1)
+    rows = jobs.read_output(spark, paths, "log_events").collect()
+    assert len(rows) == 21
+    assert all((r["is_new"] == "1") == (r["log_id"] % 100 == 99) for r in rows)
+
+
 def test_first_arrivals_of_many_arrow_batches(monkeypatch):
     import pyarrow as pa
 
