@@ -55,3 +55,14 @@ def test_backfill_replaces_only_its_days_and_reruns_cleanly(spark):
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     days = {str(r["dt"]) for r in spark.read.parquet(f"{serving}/visitor_stats").select("dt").distinct().collect()}
     assert days == {"2024-03-05", "2024-03-06", "2024-03-07"}
+
+
+def test_topics_are_stored_compressed(spark, tmp_path):
+    """Made-up rows whose JSON repeats the same names in every line."""
+    from emporium.sources.sinks import publish_json
+
+    publish_json(spark.range(5000).selectExpr("id AS a_long_name", "'x' AS another_long_name").coalesce(1), str(tmp_path / "topic"))
+    size = sum(f.stat().st_size for f in (tmp_path / "topic").glob("part-*"))
+    assert size < 5000 * 10
+    lines = spark.read.text(str(tmp_path / "topic")).collect()
+    assert len(lines) == 5000 and lines[0].value.startswith('{"a_long_name":')
