@@ -66,3 +66,12 @@ def test_topics_are_stored_compressed(spark, tmp_path):
     assert size < 5000 * 10
     lines = spark.read.text(str(tmp_path / "topic")).collect()
     assert len(lines) == 5000 and lines[0].value.startswith('{"a_long_name":')
+
+
+def test_log_events_are_written_in_even_parts(spark):
+    """A task that writes its own rows as they come would give each kind a file of its own."""
+    wh = _wh(spark, "odd")
+    wh._cache["log_parsed"] = layers.log_parsed(wh).repartition(5)
+    layers.log_events(wh)
+    pages = spark.read.parquet(f"{wh.complete_path('log_events')}/kind=page")
+    assert len(pages.inputFiles()) == 1
