@@ -130,3 +130,11 @@ def test_raw_archive_keeps_lines_verbatim(spark):
     rows = {r["log_id"]: r for r in clickstream.raw_archive_rows(df).collect()}
     assert rows[1]["line"] == odd and str(rows[1]["ingest_date"]) == "2024-03-05"
     assert str(rows[2]["ingest_date"]) == "2024-03-04"
+
+
+def test_large_inputs_are_parsed_in_parts_of_even_size(spark):
+    """Made-up lines. Tasks that parse what they read would combine all their parsed rows before the shuffle."""
+    lines = spark.range(0, 64, 1, 64).selectExpr("id AS log_id", "timestamp_seconds(id) AS received_at", "'{}' AS line")
+    plan = clickstream.parse_distinct(lines)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("HashAggregate") < plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange")
+    assert clickstream.parse_distinct(lines).count() == 64
