@@ -219,6 +219,23 @@ def test_visitor_summary_drops_and_reports_late_rows(spark):
     assert sum(r["rows_dropped_by_watermark"] for r in dropped) >= 1
 
 
+def test_summary_streams_write_few_files_however_many_tasks_hold_state(spark, tmp_path):
+    src, paths = str(tmp_path / "in"), jobs.StreamPaths(str(tmp_path / "out"))
+    t0 = dt.datetime(2024, 3, 6, 12)
+    search = {"page_id": "good_list", "item_type": "keyword"}
+    lines = [
+        json.dumps({"common": {"mid": f"m{i}", "is_new": "0"}, "page": search | {"item": f"word{i}"}, "ts": DAY1 + i * 10_000})
+        for i in range(200)
+    ]
+    arrive(spark, src, [(i, t0, line) for i, line in enumerate(lines)])
+    arrive(spark, src, [(999, t0 + dt.timedelta(days=30), page("z", FAR, last="home"))])
+    jobs.run_log_split(spark, src, paths)
+    jobs.run_keyword_search_stats(spark, paths)
+    found = jobs.read_output(spark, paths, "keyword_search_stats")
+    assert {r["keyword"]: r["ct"] for r in found.collect()} == {f"word{i}": 1 for i in range(200)}
+    assert len(found.inputFiles()) == 1  # all windows lie in the first hour of one day
+
+
 def test_unmatched_payments_survive_a_restart(spark, tmp_path):
     """Made-up changes: a payment whose line comes later, one that never gets a line, and one without an order."""
     paths, source, rules = jobs.StreamPaths(str(tmp_path / "out")), str(tmp_path / "in"), str(tmp_path / "rules")
