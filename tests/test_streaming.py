@@ -236,6 +236,24 @@ def test_summary_streams_write_few_files_however_many_tasks_hold_state(spark, tm
     assert len(found.inputFiles()) == 1  # all windows lie in the first hour of one day
 
 
+def test_product_stream_writes_few_files_however_many_tasks_hold_state(spark, tmp_path):
+    paths = jobs.StreamPaths(str(tmp_path))
+    shown = spark.range(200).selectExpr("'sku_id' AS item_type", "string(id) AS item", f"{DAY1} + id * 10000 AS ts")
+    last = spark.range(1).selectExpr("'sku_id' AS item_type", "'999' AS item", f"{FAR} AS ts")
+    shown.unionByName(last).coalesce(1).write.parquet(paths.out("display_log"))
+    amounts = "sku_id bigint, sku_num bigint, split_total_amount decimal(16,2), order_id bigint"
+    spark.createDataFrame([], f"create_time timestamp, {amounts}").write.parquet(paths.out("order_wide"))
+    spark.createDataFrame([], f"payment_create_time timestamp, {amounts}").write.parquet(paths.out("payment_wide"))
+    products = spark.createDataFrame([], (
+        "sku_id bigint, sku_name string, price decimal(16,2), spu_id bigint, spu_name string,"
+        " tm_id bigint, tm_name string, category3_id bigint, category3_name string"
+    ))
+    jobs.run_product_stats(spark, products, paths)
+    found = jobs.read_output(spark, paths, "product_stats").where("sku_id < 999")
+    assert {r["sku_id"]: r["display_ct"] for r in found.collect()} == {i: 1 for i in range(200)}
+    assert len([f for f in found.inputFiles() if "dt=2024-03-05" in f]) == 1  # all windows lie in the first hour of the day
+
+
 def test_unmatched_payments_survive_a_restart(spark, tmp_path):
     """Made-up changes: a payment whose line comes later, one that never gets a line, and one without an order."""
     paths, source, rules = jobs.StreamPaths(str(tmp_path / "out")), str(tmp_path / "in"), str(tmp_path / "rules")
