@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
 
 from emporium.operators import clickstream
 
@@ -138,3 +139,12 @@ def test_large_inputs_are_parsed_in_parts_of_even_size(spark):
     plan = clickstream.parse_distinct(lines)._jdf.queryExecution().sparkPlan().toString()
     assert plan.index("HashAggregate") < plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange")
     assert clickstream.parse_distinct(lines).count() == 64
+
+
+def test_entry_of_a_start_event_is_its_text_in_any_form(spark):
+    # Made-up values, some of a form that the log shouldn't have.
+    texts = {'"icon"': "icon", "7": "7", "1.50": "1.5", "true": "true", "null": None, '{"a":[1,"b"]}': '{"a":[1,"b"]}'}
+    lines = [(i, f'{{"common":{{"mid":"m"}},"start":{{"entry":{value},"other":1}},"ts":1}}') for i, value in enumerate(texts)]
+    raw = spark.createDataFrame(lines, "log_id bigint, line string").withColumn("received_at", F.current_timestamp())
+    rows = clickstream.parse_log(raw).orderBy("log_id").collect()
+    assert [(r.kind, r.entry) for r in rows] == [("start", text) for text in texts.values()]
