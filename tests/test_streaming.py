@@ -3,6 +3,7 @@ restarts from the checkpoint, and rules reloaded between batches."""
 
 import datetime as dt
 import json
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -322,3 +323,20 @@ def test_first_arrivals_of_many_arrow_batches(monkeypatch):
     found = [r for b in state.first_arrivals(iter(batches)) for r in b.to_pylist()]
     assert sorted(r["log_id"] for r in found) == [16, 17, 18, 19]
     assert list(state.first_arrivals(iter([]))) == []
+
+
+def test_state_is_dealt_by_cores_and_not_by_the_session_s_shuffles(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, paths = f"{root}/in", jobs.StreamPaths(f"{root}/out")
+    arrive(spark, src, [(i, dt.datetime(2024, 3, 6, 12), page("a", DAY1)) for i in range(20)])
+    usual = spark.conf.get(jobs.SHUFFLE_PARTS)
+    spark.conf.set(jobs.SHUFFLE_PARTS, "40")
+    try:
+        jobs.run_raw_log_archive(spark, src, paths)
+        assert spark.conf.get(jobs.SHUFFLE_PARTS) == "40"
+    finally:
+        spark.conf.set(jobs.SHUFFLE_PARTS, usual)
+    state = f"{paths.checkpoint('raw_log_forward')}/state/0"
+    parts = [name for name in os.listdir(state) if name.isdigit()]
+    assert len(parts) == jobs.PARTS_PER_CORE * spark.sparkContext.defaultParallelism < 40
+    assert jobs.read_output(spark, paths, "raw_log_forward").count() == 20
