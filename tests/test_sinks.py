@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from emporium.plans import backfill, layers
 from emporium.sources.sinks import read_text_archive, write_text_archive
+from emporium.sources.tables import PARTS_PER_SCAN, spread_by_key
 from emporium.sources.warehouse import Warehouse
 
 
@@ -75,3 +76,11 @@ def test_log_events_are_written_in_even_parts(spark):
     layers.log_events(wh)
     pages = spark.read.parquet(f"{wh.complete_path('log_events')}/kind=page")
     assert len(pages.inputFiles()) == 1
+
+
+def test_large_inputs_are_parsed_in_many_small_parts(spark):
+    scanned = 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, scanned).withColumn("line", F.lit("x"))
+    spread = spread_by_key(rows, "id").distinct()
+    assert spread.rdd.getNumPartitions() == PARTS_PER_SCAN * scanned
+    assert spread.count() == 1000
